@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import query_log as ql
+from ledgerlens.session import run_folder
 from ledgerlens.sources import tables
 
 STORED_TABLES = ["crm_customers", "shop_orders", "customer_inserts", "order_inserts", "query_log"]
@@ -41,6 +42,11 @@ def write_clean_log(spark: SparkSession, data_dir: str, output_path: str) -> Dat
     return spark.read.parquet(output_path)
 
 
+def query_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned log written as a table in a fresh run folder, read back."""
+    return write_clean_log(spark, data_dir, run_folder(spark, "query-log-clean") + "/query_log_clean")
+
+
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per stored table (repeated rows included) and whether the table is empty."""
     counts = [
