@@ -232,7 +232,8 @@ def decide(
         decided = decided.unionByName(prior_rejected.select("batch_id"))
     rows = rows.join(decided.distinct(), "batch_id", "left_anti")
 
-    facts = _batch_facts(rows, existing_ids)
+    # One row per batch; checkpointed so the join against the table's ids runs once.
+    facts = _batch_facts(rows, existing_ids).checkpoint(eager=True)
     intrinsic_ok = (
         F.col("null_line").isNull()
         & F.col("dup_line").isNull()
@@ -241,7 +242,7 @@ def decide(
         & F.col("time_line").isNull()
     )
     candidates = facts.where(intrinsic_ok).select("batch_id")
-    candidate_pairs = rows.join(candidates, "batch_id", "left_semi").select("id", "batch_id")
+    candidate_pairs = rows.join(candidates, "batch_id", "left_semi").select("id", "batch_id").checkpoint(eager=True)
     newly_accepted = _settle(candidate_pairs, prior_accepted).checkpoint(eager=True)
 
     # Ids held by accepted batches are unique across them, so this is a key lookup per id.
