@@ -31,9 +31,9 @@ def loaded_table(base: DataFrame, appended: DataFrame, columns: list[str]) -> Da
 
 
 def setup_and_test_job(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
-    """Create both tables if absent, load the customer and order batches, then join orders to
-    customers on order id = customer id as the original smoke test does. Fails when the join is
-    empty. Rerunning with the same ``work_dir`` applies no batch twice and returns the same rows."""
+    """Create both tables if absent, load the customer and order batches, then run the smoke test:
+    orders joined to customers on order id = customer id (deliberately not the customer key; it
+    only proves both loaded tables can be read and joined). Fails when the join is empty. Rerunning with the same ``work_dir`` applies no batch twice and returns the same rows."""
     conn = connect_to_tables(spark, data_dir, f"{work_dir}/sources")
     for table in lifecycle.TABLES:
         lifecycle.create_if_absent(conn, table)

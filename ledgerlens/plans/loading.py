@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import batches
 from ledgerlens.operators.batches import InsertTarget
@@ -98,3 +99,10 @@ def insert_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.order_inserts(spark, data_dir), tables.orders(spark, data_dir).select("id"), batches.ORDERS
     )
     return customers.rejections.unionByName(orders.rejections)
+
+
+def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected insert batches and their rows per target and reason, for load monitoring."""
+    return insert_batch_rejections(spark, data_dir).groupBy("target", "reason").agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("rows").cast("long").alias("rows")
+    )

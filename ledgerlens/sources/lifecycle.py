@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schemas
-from ledgerlens.sources.connector import DATABASE_FILE, RELATIONAL, Connector, NamedSource
+from ledgerlens.sources.connector import (
+    DATABASE_FILE,
+    RELATIONAL,
+    Connector,
+    NamedSource,
+    attach_view,
+    key_violations,
+)
 
 # Columns filled with the load time when an INSERT omits them.
 LOAD_TIME_DEFAULTS = {"created_at", "order_date"}
@@ -63,3 +71,33 @@ def describe_columns(spark: SparkSession, sources: dict[str, NamedSource]) -> Da
         rows,
         "table_name string, position int, column_name string, data_type string, nullable boolean, has_default boolean",
     )
+
+
+class KeyViolationError(ValueError):
+    pass
+
+
+def append_rows(connector: Connector, table: str, rows: DataFrame) -> int:
+    """Append ``rows`` to a declared table all or nothing, columns matched by name.
+
+    Given columns are cast to the declared types; columns the rows do not carry take their
+    default (the load time for created_at / order_date) or null. The batch is refused whole when
+    a key is null, repeated in the batch or already in the table, since Parquet tables do not
+    enforce keys. The INSERT runs through the connector, so it is logged. Returns the rows added.
+    """
+    source_name, schema = TABLES[table]
+    src = connector.source(source_name)
+    declared = {f.name: f.dataType for f in schema.fields}
+    unknown = [c for c in rows.columns if c not in declared]
+    if unknown:
+        raise ValueError(f"columns not in {table}: {unknown}")
+    typed = rows.select(*[F.col(c).cast(declared[c]).alias(c) for c in rows.columns])
+    current = src.session.table(f"`{src.namespace}`.`{table}`")
+    violations = key_violations(typed, current).limit(1).collect()
+    if violations:
+        raise KeyViolationError(f"{table}: {violations[0]['violation']} for id {violations[0]['id']}")
+    view = f"ledgerlens_append_{table}"
+    attach_view(src, view, typed)
+    before = current.count()
+    connector.execute(f"INSERT INTO `{src.namespace}`.`{table}` BY NAME SELECT * FROM `{view}`", source_name)
+    return src.session.table(f"`{src.namespace}`.`{table}`").count() - before

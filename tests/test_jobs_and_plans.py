@@ -74,7 +74,7 @@ def test_approximate_distinct_counts_within_five_percent(spark, folder):
         assert abs(r.customer_count_approx - exact[r.status]) <= 0.05 * exact[r.status]
 
 
-def test_summary_lines_match_reference_formatting(spark, duck):
+def test_summary_lines_match_python_formatting(spark, duck):
     folder = data_dir("odd")
     stats = duck(folder).execute(customers.SEGMENT_STATS_SQL).fetchdf().sort_values("tier_rank")
     expected = []

@@ -140,3 +140,20 @@ def test_scans_keep_declared_types(spark):
 
     assert types(customer_queries.scan_orders(spark, folder).schema) == types(schemas.ORDERS)
     assert types(customer_queries.scan_customers(spark, folder).schema) == types(schemas.CUSTOMERS)
+
+
+def test_append_rows_all_or_nothing(spark):
+    conn = fresh_connector(spark)
+    lifecycle.create_if_absent(conn, "customers")
+    # Made-up customers for the test; the second batch repeats id 2.
+    first = spark.createDataFrame([(1, "a", "2024-01-01 10:00:00"), (2, "b", None)], "id long, name string, created_at string")
+    assert lifecycle.append_rows(conn, "customers", first) == 2
+    again = spark.createDataFrame([(3, "c"), (2, "d")], "id long, name string")
+    with pytest.raises(lifecycle.KeyViolationError):
+        lifecycle.append_rows(conn, "customers", again)
+    third = spark.createDataFrame([(4, "e")], "id long, name string")
+    assert lifecycle.append_rows(conn, "customers", third) == 1
+    stored = {r.id: r for r in conn.source("sqlite").session.table("customers").collect()}
+    assert sorted(stored) == [1, 2, 4]
+    assert stored[1].created_at == dt.datetime(2024, 1, 1, 10) and stored[2].created_at is None
+    assert stored[4].created_at is not None and stored[4].email is None
