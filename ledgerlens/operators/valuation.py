@@ -72,7 +72,11 @@ def with_segment(profile: DataFrame, high=DEFAULT_HIGH, medium=DEFAULT_MEDIUM) -
 
 
 def max_spend(profile: DataFrame) -> Column:
-    """The largest total_spent of the profile, as a scalar subquery."""
+    """The largest total_spent of the profile, as a scalar subquery.
+
+    The subquery plans the profile again, so pass a materialised profile (checkpointed or read
+    from a table) when the profile comes from the orders: the orders are then read once.
+    """
     return profile.select(F.max("total_spent")).scalar()
 
 

@@ -19,6 +19,7 @@ from ledgerlens.operators.ranking import with_global_position
 from ledgerlens.operators.segments import segment_distribution as _distribution
 from ledgerlens.operators.segments import segment_stats as _stats
 from ledgerlens.operators.segments import segment_summary_lines as _summary_lines
+from ledgerlens.session import require_checkpoint_dir
 from ledgerlens.sources import tables
 
 AS_OF = valuation.DEFAULT_AS_OF
@@ -28,6 +29,14 @@ def _profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchases.customer_profile(tables.orders(spark, data_dir), tables.customers(spark, data_dir))
 
 
+def _profile_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile materialised once (one row per customer, far smaller than the orders) for
+    results that read it twice - its rows and the profile-wide maximum spend - so the orders are
+    scanned and aggregated a single time."""
+    require_checkpoint_dir(spark)
+    return _profile(spark, data_dir).checkpoint(eager=True)
+
+
 # --- scans and projections -------------------------------------------------------------------
 
 def scan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,7 +241,7 @@ def segment_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_relative_to_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile customer's spend as a fraction of the largest spend in the profile."""
-    return valuation.with_spend_ratio(_profile(spark, data_dir)).select(
+    return valuation.with_spend_ratio(_profile_once(spark, data_dir)).select(
         "customer_id", "total_spent", "max_total_spent", "spend_ratio"
     )
 
@@ -247,7 +256,7 @@ FROM profile, (SELECT MAX(total_spent) AS max_total FROM profile) mx
 
 def engagement_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engagement score of every profile customer."""
-    return valuation.with_engagement(_profile(spark, data_dir)).select(
+    return valuation.with_engagement(_profile_once(spark, data_dir)).select(
         "customer_id", "order_count", "total_spent", "completed_orders", "engagement_score"
     )
 
@@ -261,7 +270,7 @@ def coupon_eligibility(
     spark: SparkSession, data_dir: str, threshold: float = valuation.DEFAULT_COUPON_THRESHOLD
 ) -> DataFrame:
     """Customers whose engagement score is above ``threshold``, highest first."""
-    eligible = valuation.coupon_candidates(valuation.with_engagement(_profile(spark, data_dir)), threshold)
+    eligible = valuation.coupon_candidates(valuation.with_engagement(_profile_once(spark, data_dir)), threshold)
     return with_global_position(
         eligible.select("customer_id", "name", "email", "engagement_score"),
         [F.col("engagement_score").desc(), F.col("customer_id").asc()],
@@ -294,7 +303,7 @@ def metric_correlation(spark: SparkSession, data_dir: str, as_of: str | dt.datet
 
 def customer_value_profile(spark: SparkSession, data_dir: str, as_of: str | dt.datetime = AS_OF) -> DataFrame:
     """Purchase metrics, tenure, daily value, segment and engagement score per profile customer."""
-    return value_profile(_profile(spark, data_dir), as_of)
+    return value_profile(_profile_once(spark, data_dir), as_of)
 
 
 def value_profile(profile: DataFrame, as_of: str | dt.datetime = AS_OF) -> DataFrame:
