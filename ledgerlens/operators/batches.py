@@ -160,11 +160,12 @@ def _settle(candidate_pairs: DataFrame, prior_accepted_pairs: DataFrame) -> Data
     prior = prior_accepted_pairs.select("id", "batch_id")
     holders = candidates.unionByName(prior).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     shared_ids = holders.where(F.col("n") > 1).select("id")
-    contested_pairs = candidates.join(shared_ids, "id", "left_semi").checkpoint(eager=True)
+    contested_pairs = candidates.join(shared_ids, "id", "left_semi")
+    if contested_pairs.limit(1).count() == 0:
+        return candidates.select("batch_id").distinct()
+    contested_pairs = contested_pairs.checkpoint(eager=True)
     contested = contested_pairs.select("batch_id").distinct()
     free = candidates.select("batch_id").distinct().join(contested, "batch_id", "left_anti")
-    if contested_pairs.limit(1).count() == 0:
-        return free
 
     pairs = contested_pairs.unionByName(prior.join(shared_ids, "id", "left_semi")).checkpoint(eager=True)
     state = (
@@ -242,7 +243,7 @@ def decide(
         & F.col("time_line").isNull()
     )
     candidates = facts.where(intrinsic_ok).select("batch_id")
-    candidate_pairs = rows.join(candidates, "batch_id", "left_semi").select("id", "batch_id").checkpoint(eager=True)
+    candidate_pairs = rows.join(candidates, "batch_id", "left_semi").select("id", "batch_id")
     newly_accepted = _settle(candidate_pairs, prior_accepted).checkpoint(eager=True)
 
     # Ids held by accepted batches are unique across them, so this is a key lookup per id.
