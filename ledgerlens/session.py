@@ -15,10 +15,17 @@ from pyspark.sql import SparkSession
 # Settings the jobs are written for. AQE re-plans joins at run time (broadcast only when the
 # measured side is small, split skewed partitions such as the guest-checkout customer) and
 # coalesces small shuffle partitions.
+# Scans split files at 256 MB; shuffles aim at 128 MB partitions after AQE coalescing, so a large
+# initial spark.sql.shuffle.partitions (thousands on a big cluster) costs nothing on small stages.
+# Runtime bloom filters let the small side of a semi join (new insert ids) prune the scan of the
+# large side (a table's ids) before the shuffle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }
