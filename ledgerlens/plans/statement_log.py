@@ -20,6 +20,11 @@ def query_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ql.query_stats(ql.distinct_statements(tables.query_log(spark, data_dir)))
 
 
+def query_stats_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole-log statistics as printable lines."""
+    return ql.stats_lines(query_stats(spark, data_dir))
+
+
 def query_stats_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same statistics per connector session."""
     return ql.query_stats_by(ql.distinct_statements(tables.query_log(spark, data_dir)), "session_id")

@@ -10,7 +10,7 @@ from ledgerlens import schemas
 from ledgerlens.operators import purchases, revenue, segments, valuation
 from ledgerlens.operators.correlation import correlation_matrix
 from ledgerlens.operators.joins import join_sources
-from ledgerlens.operators.query_log import query_stats
+from ledgerlens.operators.query_log import query_stats, stats_lines
 from ledgerlens.operators.ranking import with_global_position
 
 T = dt.datetime
@@ -136,6 +136,22 @@ def test_empty_log_statistics(spark):
     empty = spark.createDataFrame([], schemas.QUERY_LOG)
     row = query_stats(empty).collect()[0]
     assert tuple(row) == (0, None, None, 0)
+    lines = [r.line for r in stats_lines(query_stats(empty)).orderBy("line_no").collect()]
+    assert lines == ["Total Queries Run: 0", "Average Execution Time: n/a",
+                     "Maximum Execution Time: n/a", "Total Rows Returned: 0"]
+
+
+def test_statistics_lines(spark):
+    # Made-up log rows for the test.
+    log = spark.createDataFrame(
+        [(1, T(2024, 1, 1), "postgres", "SELECT 1", 0.0125, 3), (1, T(2024, 1, 1), "postgres", "SELECT 1", 0.0125, 3),
+         (2, T(2024, 1, 2), "sqlite", "SELECT 2", 1.5, 7)],
+        schemas.QUERY_LOG,
+    )
+    stats = query_stats(log.distinct())
+    lines = [r.line for r in stats_lines(stats).orderBy("line_no").collect()]
+    assert lines == ["Total Queries Run: 2", "Average Execution Time: 0.756 seconds",
+                     "Maximum Execution Time: 1.500 seconds", "Total Rows Returned: 10"]
 
 
 def test_global_position_is_a_total_order(spark):
