@@ -70,7 +70,8 @@ def segment_distribution(segmented: DataFrame) -> DataFrame:
 
 
 def _dollars(column: str):
-    return F.concat(F.lit("$"), money_text(F.col(column), 2))
+    """$1,234.50; a statistic with no value (every spend of the segment null) prints as $nan."""
+    return F.concat(F.lit("$"), F.coalesce(money_text(F.col(column), 2), F.lit("nan")))
 
 
 def segment_summary_lines(stats: DataFrame) -> DataFrame:

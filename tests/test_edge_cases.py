@@ -186,3 +186,11 @@ def test_segment_tables_and_lines(spark):
         "- Spend range: $300.00 - $1,234.50",
         "- Average orders: 2.0",
     ]
+
+
+def test_summary_lines_of_a_segment_without_spend(spark):
+    segmented = spark.createDataFrame(
+        [(1, None, 2, "Low Value")], "customer_id long, total_spent decimal(28,2), order_count long, segment string"
+    )
+    lines = [r.line for r in segments.segment_summary_lines(segments.segment_stats(segmented)).orderBy("line_no").collect()]
+    assert lines[2:5] == ["- Total revenue: $0.00", "- Average spent: $nan", "- Spend range: $nan - $nan"]
