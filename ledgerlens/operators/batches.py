@@ -174,7 +174,8 @@ def _settle(candidate_pairs: DataFrame, prior_accepted_pairs: DataFrame) -> Data
                      .withColumn("status", F.lit(ACCEPTED)))
         .checkpoint(eager=True)
     )
-    while state.where(F.col("status") == UNDECIDED).limit(1).count() > 0:
+    undecided = state.where(F.col("status") == UNDECIDED).count()
+    while undecided > 0:
         live = pairs.join(state.where(F.col("status") != REJECTED), "batch_id")
         first_live = live.groupBy("id").agg(
             F.min(F.struct(F.col("batch_id").alias("b"), F.col("status").alias("s"))).alias("m")
@@ -200,6 +201,10 @@ def _settle(candidate_pairs: DataFrame, prior_accepted_pairs: DataFrame) -> Data
             )
             .checkpoint(eager=True)
         )
+        remaining = state.where(F.col("status") == UNDECIDED).count()
+        if remaining >= undecided:
+            raise RuntimeError("batch acceptance made no progress in a round")
+        undecided = remaining
     won = state.where(F.col("status") == ACCEPTED).select("batch_id").join(contested, "batch_id", "left_semi")
     return free.unionByName(won)
 
