@@ -35,9 +35,18 @@ class UnknownSourceError(KeyError):
 
 @dataclass
 class NamedSource:
+    """A source name, the catalog namespace holding its tables (``db`` or ``catalog.schema``), the
+    child session that resolves unqualified names there, and the table format used when a
+    statement creates a table (``None`` when the namespace lives on a database server)."""
+
     name: str
     namespace: str
     session: SparkSession
+    provider: str | None = "parquet"
+
+    def qualified(self, table: str) -> str:
+        parts = [*self.namespace.split("."), table]
+        return ".".join(f"`{p}`" for p in parts)
 
     def table_exists(self, table: str) -> bool:
         return self.session.catalog.tableExists(f"{self.namespace}.{table}")
@@ -52,11 +61,25 @@ def open_source(spark: SparkSession, name: str, location: str, namespace: str |
     return NamedSource(name=name, namespace=namespace, session=child)
 
 
+def open_server_source(spark: SparkSession, name: str, server, catalog: str, schema: str) -> NamedSource:
+    """A source whose tables live on a relational server: Spark's JDBC table catalog is registered
+    as ``catalog`` and statements run against ``schema`` on the server itself (CREATE, INSERT,
+    SELECT, DROP). ``server`` is a ``relational.RelationalServer``."""
+    prefix = f"spark.sql.catalog.{catalog}"
+    spark.conf.set(prefix, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+    for key, value in server.jdbc_options().items():
+        spark.conf.set(f"{prefix}.{key}", value)
+    child = spark.newSession()
+    child.catalog.setCurrentCatalog(catalog)
+    child.catalog.setCurrentDatabase(schema)
+    return NamedSource(name=name, namespace=f"{catalog}.{schema}", session=child, provider=None)
+
+
 def attach_parquet_table(source: NamedSource, table: str, path: str, ddl_columns: str) -> None:
     """Register existing Parquet data at ``path`` as ``table`` of ``source``. Dropping the table
     later removes the name only; the data at ``path`` is never touched."""
     source.session.sql(
-        f"CREATE TABLE IF NOT EXISTS `{source.namespace}`.`{table}` ({ddl_columns}) USING parquet LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {source.qualified(table)} ({ddl_columns}) USING parquet LOCATION '{path}'"
     )
 
 
@@ -128,7 +151,7 @@ class Connector:
         for source_name, table in tables.items():
             src = self.source(source_name)
             before = src.table_exists(table)
-            self.execute(f"DROP TABLE IF EXISTS `{src.namespace}`.`{table}`", source_name)
+            self.execute(f"DROP TABLE IF EXISTS {src.qualified(table)}", source_name)
             report.append((source_name, table, before, src.table_exists(table)))
         return self.spark.createDataFrame(
             report, "source string, table_name string, existed_before boolean, exists_after boolean"

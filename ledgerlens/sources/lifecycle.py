@@ -26,14 +26,15 @@ TABLES = {
 }
 
 
-def ddl_columns(schema: T.StructType) -> str:
-    """Column list for CREATE TABLE: declared types, NOT NULL keys, load-time defaults."""
+def ddl_columns(schema: T.StructType, defaults: bool = True) -> str:
+    """Column list for CREATE TABLE: declared types, NOT NULL keys and, where the table format
+    supports them, load-time defaults."""
     parts = []
     for f in schema.fields:
         text = f"`{f.name}` {f.dataType.simpleString().upper()}"
         if not f.nullable:
             text += " NOT NULL"
-        if f.name in LOAD_TIME_DEFAULTS:
+        if defaults and f.name in LOAD_TIME_DEFAULTS:
             text += " DEFAULT localtimestamp()"
         parts.append(text)
     return ", ".join(parts)
@@ -42,9 +43,12 @@ def ddl_columns(schema: T.StructType) -> str:
 def create_if_absent(connector: Connector, table: str) -> None:
     """CREATE TABLE IF NOT EXISTS on the table's source; an existing table and its rows stay."""
     source_name, schema = TABLES[table]
-    ns = connector.source(source_name).namespace
+    src = connector.source(source_name)
+    on_files = src.provider is not None
+    using = f" USING {src.provider}" if on_files else ""
     connector.execute(
-        f"CREATE TABLE IF NOT EXISTS `{ns}`.`{table}` ({ddl_columns(schema)}) USING parquet", source_name
+        f"CREATE TABLE IF NOT EXISTS {src.qualified(table)} ({ddl_columns(schema, defaults=on_files)}){using}",
+        source_name,
     )
 
 
@@ -55,7 +59,7 @@ def describe_columns(spark: SparkSession, sources: dict[str, NamedSource]) -> Da
     rows = []
     for table, (source_name, declared) in TABLES.items():
         src = sources[source_name]
-        stored = src.session.table(f"`{src.namespace}`.`{table}`").schema
+        stored = src.session.table(src.qualified(table)).schema
         for position, f in enumerate(stored.fields, start=1):
             rows.append(
                 (
@@ -92,12 +96,12 @@ def append_rows(connector: Connector, table: str, rows: DataFrame) -> int:
     if unknown:
         raise ValueError(f"columns not in {table}: {unknown}")
     typed = rows.select(*[F.col(c).cast(declared[c]).alias(c) for c in rows.columns])
-    current = src.session.table(f"`{src.namespace}`.`{table}`")
+    current = src.session.table(src.qualified(table))
     violations = key_violations(typed, current).limit(1).collect()
     if violations:
         raise KeyViolationError(f"{table}: {violations[0]['violation']} for id {violations[0]['id']}")
     view = f"ledgerlens_append_{table}"
     attach_view(src, view, typed)
     before = current.count()
-    connector.execute(f"INSERT INTO `{src.namespace}`.`{table}` BY NAME SELECT * FROM `{view}`", source_name)
-    return src.session.table(f"`{src.namespace}`.`{table}`").count() - before
+    connector.execute(f"INSERT INTO {src.qualified(table)} BY NAME SELECT * FROM `{view}`", source_name)
+    return src.session.table(src.qualified(table)).count() - before

@@ -13,7 +13,7 @@ from ledgerlens.operators.query_log import query_stats
 from ledgerlens.plans import customers as customer_queries
 from ledgerlens.plans import sources as source_queries
 from ledgerlens.sources import database_files, lifecycle, relational, tables
-from ledgerlens.sources.connector import Connector, UnknownSourceError, key_violations
+from ledgerlens.sources.connector import Connector, UnknownSourceError, key_violations, open_server_source
 from tests.conftest import assert_same_rows, data_dir
 
 
@@ -157,3 +157,23 @@ def test_append_rows_all_or_nothing(spark):
     assert sorted(stored) == [1, 2, 4]
     assert stored[1].created_at == dt.datetime(2024, 1, 1, 10) and stored[2].created_at is None
     assert stored[4].created_at is not None and stored[4].email is None
+
+
+def test_statements_run_on_the_relational_server(spark):
+    folder = tempfile.mkdtemp(prefix="ledgerlens-server-")
+    server = relational.RelationalServer(
+        url=f"jdbc:derby:{folder}/db;create=true", driver="org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    )
+    sources = source_queries.open_sources(spark, tempfile.mkdtemp(prefix="ledgerlens-src-"))
+    sources["postgres"] = open_server_source(spark, "postgres", server, "shopserver", "APP")
+    conn = Connector(spark, sources)
+    for _ in range(2):
+        lifecycle.create_if_absent(conn, "orders")
+    conn.execute("INSERT INTO orders (id, customer_id, amount, status) VALUES (1, 7, 2.50, 'completed'), "
+                 "(2, 7, 1.25, 'pending'), (3, NULL, NULL, NULL)", "postgres")
+    spent = conn.execute("-- per customer\nWITH s AS (SELECT customer_id, SUM(amount) AS spent FROM orders "
+                         "GROUP BY customer_id) SELECT * FROM s", "postgres")
+    assert sorted((r.customer_id or 0, r.spent) for r in spent.collect()) == [(0, None), (7, Decimal("3.75"))]
+    first = conn.cleanup({"postgres": "orders"}).collect()[0]
+    second = conn.cleanup({"postgres": "orders"}).collect()[0]
+    assert (first.existed_before, first.exists_after, second.existed_before) == (True, False, False)
