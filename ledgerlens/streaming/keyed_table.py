@@ -5,6 +5,11 @@ Writing an epoch overwrites that epoch's folder only, so when Spark re-runs a mi
 failure (it does, with the same input, until the batch is committed in the checkpoint) the table
 ends the same. Stateful aggregations in update mode emit the full current value of every key they
 touch, so the newest row per key is the current value.
+
+Every ``compact_every`` epochs the writer also stores the current view as a base snapshot
+(``_base/upto=<epoch>``). Readers read the latest base plus the epochs after it - partition
+pruning skips the older folders - so reading does not slow down as a stream runs for months.
+Nothing is deleted: older epochs and bases stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -16,30 +21,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = "epoch"
+UPTO = "upto"
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], compact_every: int = 100):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def epoch_path(self, epoch_id: int) -> str:
         return f"{self.path}/{EPOCH}={epoch_id}"
 
+    def base_root(self) -> str:
+        return f"{self.path}/_base"
+
     def batch_writer(self) -> Callable[[DataFrame, int], None]:
         def write(batch: DataFrame, epoch_id: int) -> None:
             batch.write.mode("overwrite").parquet(self.epoch_path(epoch_id))
+            if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
+                self.compact(batch.sparkSession, epoch_id)
 
         return write
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        """Newest row per key, or None before the first micro-batch."""
+    def _latest_base(self, spark: SparkSession, below: int | None = None) -> tuple[DataFrame | None, int | None]:
+        try:
+            bases = spark.read.parquet(self.base_root())
+        except AnalysisException:
+            return None, None
+        if below is not None:
+            bases = bases.where(F.col(UPTO) < below)
+        upto = bases.agg(F.max(UPTO)).first()[0]
+        if upto is None:
+            return None, None
+        return bases.where(F.col(UPTO) == upto).drop(UPTO), upto
+
+    def _rows(self, spark: SparkSession, through: int | None = None) -> DataFrame | None:
+        """Candidate rows with their epoch: the latest base and the epoch folders after it."""
         try:
-            history = spark.read.parquet(self.path)
+            epochs = spark.read.parquet(self.path)
         except AnalysisException:
             return None
-        values = [c for c in history.columns if c not in self.keys and c != EPOCH]
-        latest = history.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row")
-        )
+        base, upto = self._latest_base(spark, below=through)
+        if upto is not None:
+            epochs = epochs.where(F.col(EPOCH) > upto)
+        if through is not None:
+            epochs = epochs.where(F.col(EPOCH) <= through)
+        if base is not None:
+            epochs = epochs.unionByName(base.withColumn(EPOCH, F.lit(upto)))
+        return epochs
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in self.keys and c != EPOCH]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def compact(self, spark: SparkSession, epoch_id: int) -> None:
+        """Store the view as of ``epoch_id`` as a base snapshot (re-running overwrites the same)."""
+        rows = self._rows(spark, through=epoch_id)
+        if rows is not None:
+            self._newest(rows).write.mode("overwrite").parquet(f"{self.base_root()}/{UPTO}={epoch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """Newest row per key, or None before the first micro-batch."""
+        rows = self._rows(spark)
+        return None if rows is None else self._newest(rows)

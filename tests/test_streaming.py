@@ -70,3 +70,17 @@ def test_load_stream_skips_a_replayed_statement(spark):
     assert sorted((r.id, r.batch_id) for r in rows.collect()) == [(10, 1), (11, 1), (12, 2)]
     rejected = spark.read.parquet(loads.rejections_path(f"{work}/table")).collect()
     assert [(r.batch_id, r.reason) for r in rejected] == [(3, "existing_id")]
+
+
+def test_compaction_keeps_the_newest_rows(spark):
+    table = KeyedTable(tempfile.mkdtemp(prefix="ledgerlens-compact-"), ["k"], compact_every=2)
+    write = table.batch_writer()
+    expected = {}
+    for epoch in range(7):
+        changed = [(epoch % 3, epoch * 10), (None if epoch == 4 else 5, epoch)]
+        write(spark.createDataFrame(changed, "k long, v long"), epoch)
+        expected.update({k: v for k, v in changed})
+    write(spark.createDataFrame([(0, 60), (5, 6)], "k long, v long"), 6)
+    assert spark.read.parquet(table.base_root()).select("upto").distinct().count() == 3
+    got = {r.k: r.v for r in table.read(spark).collect()}
+    assert got == expected
