@@ -144,36 +144,26 @@ def _batch_facts(rows: DataFrame, existing_ids: DataFrame) -> DataFrame:
     )
 
 
-def _settle(candidate_pairs: DataFrame, prior_accepted_pairs: DataFrame) -> DataFrame:
+def _settle(candidate_pairs: DataFrame) -> DataFrame:
     """Greedy acceptance in batch_id order among batches that break no other rule.
 
-    ``candidate_pairs``: (id, batch_id) of undecided batches. ``prior_accepted_pairs``: (id,
-    batch_id) of batches accepted before. Returns (batch_id) of the newly accepted batches.
-
-    A batch none of whose ids is held by another batch is accepted at once; only batches sharing
-    an id with another one (the contested ones, few in practice) go through the rounds, and only
-    their shared ids matter there.
+    ``candidate_pairs``: (id, batch_id) of the undecided batches. Returns (batch_id) of the
+    accepted ones. A batch none of whose ids is held by another batch is accepted at once; only
+    batches sharing an id with another one (the contested ones, few in practice) go through the
+    rounds, and only their shared ids matter there.
     """
     spark = candidate_pairs.sparkSession
     require_checkpoint_dir(spark)
     candidates = candidate_pairs.select("id", "batch_id")
-    prior = prior_accepted_pairs.select("id", "batch_id")
-    holders = candidates.unionByName(prior).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    holders = candidates.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     shared_ids = holders.where(F.col("n") > 1).select("id")
     contested_pairs = candidates.join(shared_ids, "id", "left_semi")
     if contested_pairs.limit(1).count() == 0:
         return candidates.select("batch_id").distinct()
-    contested_pairs = contested_pairs.checkpoint(eager=True)
-    contested = contested_pairs.select("batch_id").distinct()
+    pairs = contested_pairs.checkpoint(eager=True)
+    contested = pairs.select("batch_id").distinct()
     free = candidates.select("batch_id").distinct().join(contested, "batch_id", "left_anti")
-
-    pairs = contested_pairs.unionByName(prior.join(shared_ids, "id", "left_semi")).checkpoint(eager=True)
-    state = (
-        contested.withColumn("status", F.lit(UNDECIDED))
-        .unionByName(pairs.join(contested, "batch_id", "left_anti").select("batch_id").distinct()
-                     .withColumn("status", F.lit(ACCEPTED)))
-        .checkpoint(eager=True)
-    )
+    state = contested.withColumn("status", F.lit(UNDECIDED)).checkpoint(eager=True)
     undecided = state.where(F.col("status") == UNDECIDED).count()
     while undecided > 0:
         live = pairs.join(state.where(F.col("status") != REJECTED), "batch_id")
@@ -226,7 +216,9 @@ def decide(
 
     ``prior_accepted`` holds (id, batch_id) of rows appended by earlier runs and
     ``prior_rejected`` the batch_id of batches rejected by earlier runs; batches already decided are
-    not applied again, so a rerun or a replay arriving later changes nothing.
+    not applied again, so a rerun or a replay arriving later changes nothing. Ids appended earlier
+    count as table ids, so a batch arriving after a higher-numbered batch took one of its ids is
+    rejected rather than appended twice.
     """
     spark = inserts.sparkSession
     rows = prepare_rows(inserts, target)
@@ -238,8 +230,10 @@ def decide(
         decided = decided.unionByName(prior_rejected.select("batch_id"))
     rows = rows.join(decided.distinct(), "batch_id", "left_anti")
 
+    # Rows appended by earlier runs are table rows now, whatever their batch_id.
+    table_ids = existing_ids.select("id").unionByName(prior_accepted.select("id"))
     # One row per batch; checkpointed so the join against the table's ids runs once.
-    facts = _batch_facts(rows, existing_ids).checkpoint(eager=True)
+    facts = _batch_facts(rows, table_ids).checkpoint(eager=True)
     intrinsic_ok = (
         F.col("null_line").isNull()
         & F.col("dup_line").isNull()
@@ -249,13 +243,10 @@ def decide(
     )
     candidates = facts.where(intrinsic_ok).select("batch_id")
     candidate_pairs = rows.join(candidates, "batch_id", "left_semi").select("id", "batch_id")
-    newly_accepted = _settle(candidate_pairs, prior_accepted).checkpoint(eager=True)
+    newly_accepted = _settle(candidate_pairs).checkpoint(eager=True)
 
     # Ids held by accepted batches are unique across them, so this is a key lookup per id.
-    holders = (
-        rows.join(newly_accepted, "batch_id", "left_semi").select("id", F.col("batch_id").alias("holder"))
-        .unionByName(prior_accepted.select("id", F.col("batch_id").alias("holder")))
-    )
+    holders = rows.join(newly_accepted, "batch_id", "left_semi").select("id", F.col("batch_id").alias("holder"))
     taken_earlier = (
         rows.where(F.col("id").isNotNull())
         .join(holders, "id")

@@ -111,3 +111,12 @@ def test_rerun_applies_no_batch_twice(spark):
     assert sorted(tuple(r) for r in again.collect()) == first_rows
     assert rejected_batches(spark, table_dir).count() == first_rejected
     assert again.groupBy("id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_late_lower_batch_cannot_take_an_applied_id(spark):
+    ok = ("1", "2024-01-01 10:00:00", "x")
+    inserts = spark.createDataFrame(order_batch(3, [(5, 5, *ok)]) + order_batch(4, [(6, 5, *ok)]), schemas.ORDER_INSERTS)
+    applied = spark.createDataFrame([(5, 10)], "id long, batch_id long")
+    d = batches.decide(inserts, spark.createDataFrame([], "id long"), batches.ORDERS, prior_accepted=applied)
+    assert [(r.batch_id, r.reason, r.first_line) for r in d.rejections.collect()] == [(3, "existing_id", 1)]
+    assert [r.id for r in d.accepted_rows.collect()] == [6]
