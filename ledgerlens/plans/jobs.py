@@ -66,12 +66,8 @@ def verify_data_job(spark: SparkSession, data_dir: str, work_dir: str) -> DataFr
     conn = connect_to_tables(spark, data_dir, f"{work_dir}/sources")
     conn.execute("SELECT * FROM customers", DATABASE_FILE)
     orders = conn.execute("SELECT * FROM orders", RELATIONAL)
-    summary = conn.track(
-        RELATIONAL,
-        "customer order summary ranked by spend",
-        purchases.ranked_order_summary(orders),
-        keep=True,
-    )
+    # The ranking materialises its rows already; logging only counts them.
+    summary = conn.track(RELATIONAL, "customer order summary ranked by spend", purchases.ranked_order_summary(orders))
     contacts = conn.source(DATABASE_FILE).session.table("customers").select(
         F.col("id").alias("customer_id"), "name", "email"
     )
