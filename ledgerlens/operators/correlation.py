@@ -36,13 +36,15 @@ def correlation_matrix(df: DataFrame, columns: list[str] = PROFILE_METRICS) -> D
                 continue
             alias = f"c_{i}_{j}"
             names[(i, j)] = alias
-            aggs.append(_pair_corr(x, y).alias(alias))
+            if i == j:
+                # Defined exactly when the column varies (two or more values, not all equal).
+                aggs.append(F.when(F.var_pop(F.col(x).cast("double")) > 0, F.lit(1.0)).alias(alias))
+            else:
+                aggs.append(_pair_corr(x, y).alias(alias))
     one_row = df.agg(*aggs)
     entries = []
     for i, x in enumerate(columns):
         for j, y in enumerate(columns):
             value = F.col(names[(min(i, j), max(i, j))])
-            if i == j:
-                value = F.when(value.isNotNull(), F.lit(1.0))
             entries.append(F.struct(F.lit(x).alias("metric_x"), F.lit(y).alias("metric_y"), value.alias("corr")))
     return one_row.select(F.explode(F.array(*entries)).alias("e")).select("e.metric_x", "e.metric_y", "e.corr")
