@@ -177,3 +177,29 @@ def test_statements_run_on_the_relational_server(spark):
     first = conn.cleanup({"postgres": "orders"}).collect()[0]
     second = conn.cleanup({"postgres": "orders"}).collect()[0]
     assert (first.existed_before, first.exists_after, second.existed_before) == (True, False, False)
+
+
+def test_query_log_capture_logs_each_statement(spark):
+    folder = data_dir("sf0.001")
+    log = source_queries.query_log_capture(spark, folder).orderBy("timestamp").collect()
+    assert [(r.database, r.query) for r in log] == [(s, q) for q, s in source_queries.VERIFY_STATEMENTS]
+    counts = [r.rows_returned for r in log]
+    assert counts[0] == counts[3] == tables.customers(spark, folder).count()
+    assert counts[1] == tables.orders(spark, folder).count()
+    assert counts[2] == tables.orders(spark, folder).select("customer_id").distinct().count()
+    assert len({r.session_id for r in log}) == 1 and all(r.execution_time > 0 for r in log)
+
+
+def test_create_tables_describes_declared_columns(spark):
+    rows = source_queries.create_tables_if_absent(spark, data_dir("sf0.001")).orderBy("table_name", "position").collect()
+    assert [(r.table_name, r.position, r.column_name, r.data_type, r.nullable, r.has_default) for r in rows] == [
+        ("customers", 1, "id", "BIGINT", False, False),
+        ("customers", 2, "name", "STRING", True, False),
+        ("customers", 3, "email", "STRING", True, False),
+        ("customers", 4, "created_at", "TIMESTAMP_NTZ", True, True),
+        ("orders", 1, "id", "BIGINT", False, False),
+        ("orders", 2, "customer_id", "BIGINT", True, False),
+        ("orders", 3, "amount", "DECIMAL(18,2)", True, False),
+        ("orders", 4, "order_date", "TIMESTAMP_NTZ", True, True),
+        ("orders", 5, "status", "STRING", True, False),
+    ]
