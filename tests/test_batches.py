@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.operators import batches
+from ledgerlens.plans import jobs, loading
 from ledgerlens.plans.loading import load_batches, rejected_batches
 from ledgerlens.sources import tables
 from tests.batch_reference import replay
@@ -120,3 +121,23 @@ def test_late_lower_batch_cannot_take_an_applied_id(spark):
     d = batches.decide(inserts, spark.createDataFrame([], "id long"), batches.ORDERS, prior_accepted=applied)
     assert [(r.batch_id, r.reason, r.first_line) for r in d.rejections.collect()] == [(3, "existing_id", 1)]
     assert [r.id for r in d.accepted_rows.collect()] == [6]
+
+
+
+def test_setup_smoke_join_and_rejection_summary_match_replay(spark):
+    folder = data_dir("odd")
+    smoke = jobs.setup_and_test_job(spark, folder, tempfile.mkdtemp(prefix="ledgerlens-setup-"))
+    frames = {}
+    rejected = []
+    for target, inserts, base in [(batches.CUSTOMERS, "customer_inserts", "crm_customers"),
+                                  (batches.ORDERS, "order_inserts", "shop_orders")]:
+        stored = pd.read_parquet(f"{folder}/{base}.parquet")
+        accepted, rej = replay(pd.read_parquet(f"{folder}/{inserts}.parquet"), stored["id"],
+                               target.value_columns, target.time_column, target.money_columns, target.name)
+        frames[target.name] = set(stored["id"]) | set(accepted["id"])
+        rejected.append(rej)
+    expected_ids = frames["customers"] & frames["orders"]
+    assert sorted(r.id for r in smoke.select("id").collect()) == sorted(expected_ids)
+    expected = pd.concat(rejected).groupby(["target", "reason"]).agg(batches=("batch_id", "count"), rows=("rows", "sum"))
+    got = {(r.target, r.reason): (r.batches, r.rows) for r in loading.rejection_summary(spark, folder).collect()}
+    assert got == {k: (int(v.batches), int(v.rows)) for k, v in expected.iterrows()}
