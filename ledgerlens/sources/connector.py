@@ -33,6 +33,11 @@ class UnknownSourceError(KeyError):
     pass
 
 
+def _sql_text(value: str) -> str:
+    """A string literal for SQL text: quoted, with backslashes and quotes escaped."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass
 class NamedSource:
     """A source name, the catalog namespace holding its tables (``db`` or ``catalog.schema``), the
@@ -55,7 +60,7 @@ class NamedSource:
 def open_source(spark: SparkSession, name: str, location: str, namespace: str | None = None) -> NamedSource:
     """Create (if absent) the namespace of source ``name`` with its tables stored under ``location``."""
     namespace = namespace or f"{name}_{uuid.uuid4().hex[:8]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_sql_text(location)}")
     child = spark.newSession()
     child.catalog.setCurrentDatabase(namespace)
     return NamedSource(name=name, namespace=namespace, session=child)
@@ -79,7 +84,7 @@ def attach_parquet_table(source: NamedSource, table: str, path: str, ddl_columns
     """Register existing Parquet data at ``path`` as ``table`` of ``source``. Dropping the table
     later removes the name only; the data at ``path`` is never touched."""
     source.session.sql(
-        f"CREATE TABLE IF NOT EXISTS {source.qualified(table)} ({ddl_columns}) USING parquet LOCATION '{path}'"
+        f"CREATE TABLE IF NOT EXISTS {source.qualified(table)} ({ddl_columns}) USING parquet LOCATION {_sql_text(path)}"
     )
 
 
