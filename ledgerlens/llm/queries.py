@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import benchmark_matches
+from ledgerlens.llm.html_extraction import page_text
+from ledgerlens.llm.language_id import fit_language_model, language_of
+from ledgerlens.llm.ngram_join import near_duplicate_groups
+from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
+from ledgerlens.llm.quality_rules import judge_documents
+from ledgerlens.llm.source_mixing import copies, mixing_plan
 from ledgerlens.llm.substring_dedup import remove_repeated_windows
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import read_token_checksums, write_token_files
@@ -24,6 +30,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to one of ``folds`` fixed parts of the corpus."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4096."""
     docs = read_table(spark, folder, "documents")
@@ -58,3 +69,44 @@ def repeated_window_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document left when all sequences that the corpus has earlier are removed."""
     result = remove_repeated_windows(read_table(spark, folder, "documents"), run_folder(spark, "repeated-windows"))
     return result.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingles of every document and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), run_folder(spark, "near-duplicates"))
+
+
+def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word statistics of every document and whether they are usual for its language and source."""
+    judged = judge_documents(read_table(spark, folder, "documents"), run_folder(spark, "quality-rules"))
+    return judged.withColumn("kept", F.coalesce("kept", F.lit(False)))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the weighted mixture of all sources takes."""
+    sizes, plan = mixing_plan(read_table(spark, folder, "documents"), run_folder(spark, "source-mixture"))
+    placed = sizes.withColumnRenamed("source", "own").join(plan, F.col("own").eqNullSafe(F.col("source")))
+    return placed.select("doc_id", "size", "source_size", "target", (F.size(copies()) * F.col("size")).cast("long").alias("taken"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_language_model(docs.where(~in_fold(4, 2)))
+    found = docs.select("doc_id", in_fold(4, 2).alias("held_out"), language_of(model)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every stored web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", page_text()("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the held-out third of the labels."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~in_fold(3, 1)).select("doc_id", "quality")
+    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", in_fold(3, 1).alias("held_out"), quality_of(model)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
