@@ -8,10 +8,12 @@ from the front part (prefix) of their shingles in one global order, rare shingle
   the prefix reaches further, and two shingles of one class together are a signature.
 
 A prefix is long enough when deleting as many shingles as a partner may lack leaves a signature:
-a rare shingle counts one, a class of c frequent ones counts c - 1. Equal signatures meet in a range
-sort that spreads frequent ones over many tasks. Pairs of neighbours are verified on the texts first.
-Their links join most of each group, so that afterwards only pairs that share a signature but lie in
-different components are left to verify. No pair over the threshold is lost.
+a rare shingle counts one, a class of c frequent ones counts c - 1. Most sets fill it with rare ones,
+and then take a few more, of which a partner must have just as many. Equal signatures meet in a range
+sort that spreads frequent ones over many tasks. Of the texts that share one, each is first verified
+against the most central text only. Those links join most of each group; afterwards only pairs that
+share a signature but lie in different components are left, and most of them can't reach the threshold
+because too many of their shingles occur nowhere else. No pair over the threshold is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ NO_ID = -(2**63)
 # Shingles in this many documents of one batch are reported as possibly frequent; the most frequent
 # ones overall, as many as FREQUENT_SHINGLES, are treated so. Both only steer the work, not the result.
 REPORTED_TIMES = 3
+# Rare shingles that a set and its partner must share if either has that many beyond what may be missing.
+SHARED_RARE = 8
 FREQUENT_SHINGLES = 1 << 18
 NODE_SCHEMA = "doc long, text_key long, node long, n_shingles long, shingle long, times long"
 
@@ -56,11 +60,12 @@ def shingle_sets(run: TextRun, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def set_keys(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size and 64-bit key of every text's set; equal sets have equal keys."""
+    """Size and even 64-bit key of every text's set; equal sets have equal keys."""
     total = np.append(np.uint64(0), np.cumsum(mix(shingle), dtype=np.uint64))
     first = np.searchsorted(text, np.arange(texts + 1))
     sizes = np.diff(first)
-    return sizes, mix(total[first[1:]] - total[first[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+    keys = mix(total[first[1:]] - total[first[:-1]] + sizes.astype(np.uint64))
+    return sizes, (keys & ~np.uint64(1)).view(np.int64)
 
 
 def _node_rows(size: int) -> Callable:
@@ -89,17 +94,17 @@ def _node_rows(size: int) -> Callable:
 
 
 def class_signatures(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of a set whose rare shingles alone don't fill the prefix. Both inputs are sorted."""
+    """Signatures of a set with few rare shingles: those and pairs of frequent ones. Both inputs are sorted."""
     size = len(rare) + len(frequent)
     needed = size * (100 - percent) // 100 + 1
-    out = [rare[:needed]]
+    out = [rare]
     # The larger set of a pair decides how many classes there are; it has at most size / threshold.
     for band in {size.bit_length(), (size * 100 // percent).bit_length()}:
         classes = (frequent >> np.uint64(20)) % np.uint64(max(1, 2**band // 8))
         order = np.argsort(classes, kind="stable")
         repeated = np.zeros(len(frequent), dtype=np.int64)
         repeated[order[1:]] = classes[order[1:]] == classes[order[:-1]]
-        length = int(np.searchsorted(np.cumsum(repeated), needed - len(rare))) + 1
+        length = int(np.searchsorted(np.cumsum(repeated), max(0, needed - len(rare)))) + 1
         order = order[order < length]
         for step in range(1, len(order)):
             same = classes[order[step:]] == classes[order[:-step]]
@@ -111,6 +116,8 @@ def class_signatures(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np
 
 
 def _signature_rows(size: int, percent: int, frequent: np.ndarray) -> Callable:
+    """Signatures of every set with its key, made odd for a set with few rare shingles."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
@@ -123,7 +130,7 @@ def _signature_rows(size: int, percent: int, frequent: np.ndarray) -> Callable:
                 order = np.lexsort((shingle, often, text))
                 text, shingle, often = text[order], shingle[order], often[order]
                 first = np.searchsorted(text, np.arange(len(run) + 1))
-                needed = sizes * (100 - percent) // 100 + 1
+                needed = sizes * (100 - percent) // 100 + SHARED_RARE
                 n_rare = sizes - np.diff(np.append(0, np.cumsum(often))[first])
                 plain = new & (n_rare >= needed)
                 keep = plain[text] & (np.arange(len(text)) - first[text] < needed[text])
@@ -131,7 +138,7 @@ def _signature_rows(size: int, percent: int, frequent: np.ndarray) -> Callable:
                 for i in np.flatnonzero(new & ~plain & (sizes > 1)):
                     own, middle = shingle[first[i] : first[i + 1]], n_rare[i]
                     signatures.append(class_signatures(own[:middle], own[middle:], percent))
-                    nodes.append(np.full(len(signatures[-1]), keys[i]))
+                    nodes.append(np.full(len(signatures[-1]), keys[i] | 1))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(signatures).view(np.int64)), pa.array(np.concatenate(nodes))],
                     names=["signature", "node"],
@@ -140,43 +147,47 @@ def _signature_rows(size: int, percent: int, frequent: np.ndarray) -> Callable:
     return rows
 
 
-def _shared_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by (signature, node), those whose signature a neighbour with another node has,
-    with the node before. First and last rows of a partition pass unseen, with no node before."""
-    names = ["signature", "node", "before"]
+def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of (key, node) rows in order, the distinct ones whose key another node has too. The first and
+    last row of a partition pass unseen: a few too many do no harm."""
     held = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        signature, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        if held is None:
-            before, passes = (np.int64(0), np.int64(0)), True
-        else:
-            signature, node = np.append(held[0], signature), np.append(held[1], node)
-            before, passes = held[2], held[3]
-        new = np.append(True, (signature[1:] != signature[:-1]) | (node[1:] != node[:-1]))
-        signature, node = signature[new], node[new]
-        same = signature[1:] == signature[:-1]
-        keep = np.append(same, False)
-        keep[1:] |= same
-        keep[0] |= passes
-        has_before = np.append(held is not None and passes and before[0] == signature[0], same)
-        previous = np.append(before[1], node[:-1])
-        done = slice(0, len(signature) - 1)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(signature[done][keep[done]]),
-                pa.array(node[done][keep[done]]),
-                pa.array(previous[done][keep[done]], mask=~has_before[done][keep[done]]),
-            ],
-            names=names,
-        )
-        held = (signature[-1], node[-1], (signature[-1] if has_before[-1] else ~signature[-1], previous[-1]), bool(keep[-1]))
+        key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        passes = held is None
+        if held is not None:
+            key, node, passes = np.append(held[0], key), np.append(held[1], node), held[2]
+        new = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
+        key, node = key[new], node[new]
+        same = key[1:] == key[:-1]
+        keep = np.append(passes, same)
+        keep[:-1] |= same
+        done = np.flatnonzero(keep[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(key[done]), pa.array(node[done])], names=batch.schema.names)
+        held = (key[-1], node[-1], bool(keep[-1]))
     if held is not None:
-        known = held[2][0] == held[0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([held[0]]), pa.array([held[1]]), pa.array([held[2][1] if known else None], pa.int64())], names=names
-        )
+        yield pa.RecordBatch.from_arrays([pa.array([held[0]]), pa.array([held[1]])], names=batch.schema.names)
+
+
+def shared_rows(rows: DataFrame) -> DataFrame:
+    """The rows whose first column has several values in the second. Rows of one key may lie in many
+    tasks, so no key is too frequent."""
+    kind = ", ".join(f"{name} long" for name in rows.columns)
+    return rows.repartitionByRange(*rows.columns).sortWithinPartitions(*rows.columns).mapInArrow(_shared_rows, kind)
+
+
+def _shingle_rows(size: int) -> Callable:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = batch.column(0).to_numpy()
+            for row, run in text_runs(batch.column(1), WHITE_SPACE):
+                text, shingle = shingle_sets(run, size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle.view(np.int64)), pa.array(nodes[row + text])], names=["shingle", "node"]
+                )
+
+    return rows
 
 
 def _similar(size: int, percent: int):
@@ -233,14 +244,10 @@ def near_duplicate_groups(
     often = often.orderBy(F.desc("times"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow()
     frequent = np.sort(often.column(0).to_numpy().view(np.uint64))
 
-    shared = stored(
-        "signatures",
-        texts.select("text")
-        .mapInArrow(_signature_rows(shingle_words, percent, frequent), "signature long, node long")
-        .repartitionByRange("signature", "node")
-        .sortWithinPartitions("signature", "node")
-        .mapInArrow(_shared_signatures, "signature long, node long, before long"),
-    )
+    signatures = texts.select("text").mapInArrow(_signature_rows(shingle_words, percent, frequent), "signature long, node long")
+    shared = stored("signatures", shared_rows(signatures))
+    enough = shared.groupBy("node").agg(F.count("*").alias("times")).where(f"times >= {SHARED_RARE} or node % 2 <> 0")
+    shared = shared.join(enough, "node").select("signature", F.shiftleft(F.shiftright("node", 1), 1).alias("node"))
     first = (
         nodes.where("n_shingles > 0")
         .groupBy("node")
@@ -248,32 +255,38 @@ def near_duplicate_groups(
         .select("node", "first.*", "size")
     )
     involved = shared.select("node").distinct().join(first, "node")
-    compared = stored(
-        "texts", texts.join(involved, ["doc", "text_key"]).groupBy("node").agg(F.first("size").alias("size"), F.first("text").alias("text"))
-    )
-    left = compared.select(F.col("node").alias("a"), F.col("size").alias("size_a"), F.col("text").alias("text_a"))
-    right = compared.select(F.col("node").alias("b"), F.col("size").alias("size_b"), F.col("text").alias("text_b"))
-    close = f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)"
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        sized = pairs.join(left.drop("text_a"), "a").join(right.drop("text_b"), "b").where(close).select("a", "b")
-        both = sized.join(left, "a").join(right, "b")
+    compared = texts.join(involved, ["doc", "text_key"]).groupBy("node").agg(F.first("size").alias("size"), F.first("text").alias("text"))
+    compared = stored("texts", compared)
+
+    # Shingles that no other of these texts has can't be common to a pair, which bounds its similarity.
+    common = shared_rows(compared.select("node", "text").mapInArrow(_shingle_rows(shingle_words), "shingle long, node long"))
+    common = common.groupBy("node").agg(F.count("*").alias("common"))
+    bounded = compared.select("node", "size").join(common, "node").where(f"100 * common >= {percent} * size")
+    rows = stored("rows", shared.join(bounded, "node"))
+    possible = f"{100 + percent} * least(a.common, b.common) >= {percent} * (a.size + b.size)"
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        left = compared.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+        right = compared.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
+        both = pairs.join(left, "a").join(right, "b")
         return both.where(_similar(shingle_words, percent)("text_a", "text_b")).select("a", "b")
 
-    near = shared.where("before is not null").select(F.col("before").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored("links", verified(near))
+    def paired(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+        both = left.alias("a").join(right.alias("b"), F.expr(f"a.signature = b.signature and {condition} and {possible}"))
+        return both.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+    # The text with the most in common with others is the likeliest to be what the others are copies of.
+    centre = rows.groupBy("signature").agg(F.max(F.struct(F.col("common") / F.col("size"), "node", "common", "size")).alias("centre"))
+    stars = stored("stars", paired(rows, centre.select("signature", "centre.*"), "a.node <> b.node"))
+    links = stored("links", linked(stars))
     roots = connected_components(links)
-    placed = shared.join(roots, "node", "left").select("signature", "node", F.coalesce("root", "node").alias("root"))
-    split = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_rows = placed.join(split.select("signature"), "signature")
-    pairs = (
-        open_rows.select("signature", F.col("node").alias("a"), F.col("root").alias("root_a"))
-        .join(open_rows.select("signature", F.col("node").alias("b"), F.col("root").alias("root_b")), "signature")
-        .where("a < b and root_a <> root_b")
-        .select("a", "b")
-        .distinct()
-    )
-    more = stored("more_links", verified(pairs.join(near, ["a", "b"], "left_anti")))
+
+    # What is left: pairs of different components. One of the two is outside the signature's first root.
+    placed = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ends = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least"))
+    left = placed.join(ends.where("low <> high"), "signature").where(f"{100 + percent} * common >= {percent} * (size + least)")
+    pairs = paired(left.where("root <> low"), left, "a.root <> b.root").join(stars, ["a", "b"], "left_anti")
+    more = stored("more_links", linked(pairs))
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 
