@@ -21,18 +21,19 @@ UNKNOWN = "und"
 LONGEST_GRAM = 4
 # Bounds of the model: labelled documents a language that it learns from, words and n-grams it keeps.
 DOCUMENTS_PER_LANGUAGE = 1000
-KEPT_WORDS = 100_000
-KEPT_GRAMS = 100_000
-REMEMBERED_WORDS = 1 << 18
+KEPT_WORDS = 50_000
+KEPT_GRAMS = 50_000
+REMEMBERED_WORDS = 1 << 17
 
 
 @dataclass
 class LanguageModel:
-    """``words`` and ``grams`` (by length) map to a row of log frequencies, one a language."""
+    """``places`` has the row of every known word, then those of the n-grams of each length, in the table
+    ``logs`` of the same place: log frequencies, a column a language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: list[dict[str, np.ndarray]]
+    places: list[dict[str, int]]
+    logs: list[np.ndarray]
 
 
 def word_grams(word: str, size: int) -> list[str]:
@@ -83,15 +84,16 @@ def fit_language_model(labelled: DataFrame, text_column: str = "text", lang_colu
     ).checkpoint()
 
     languages = sorted(row["lang"] for row in chosen.select("lang").distinct().collect())
-    tables = []
-    for size in range(LONGEST_GRAM + 1):
-        kept = totals.where((F.col("size") == size) & (F.col("total") > 1))
-        kept = kept.orderBy(F.desc("total"), "term").limit(KEPT_GRAMS if size else KEPT_WORDS).collect()
-        counts = np.array([[row["by_lang"].get(lang, 0) for lang in languages] for row in kept], dtype=float)
-        counts = counts.reshape(len(kept), len(languages)) + 0.5
-        logs = np.log(counts / counts.sum(axis=0)) if len(kept) else counts
-        tables.append({row["term"]: log for row, log in zip(kept, logs)})
-    return LanguageModel(languages, tables[0], tables[1:])
+    by_lang = F.array(*(F.coalesce(F.try_element_at("by_lang", F.lit(lang)), F.lit(0)) for lang in languages))
+    model = LanguageModel(languages, [], [])
+    for size in range(LONGEST_GRAM + 1 if languages else 0):
+        kept = totals.where((F.col("size") == size) & (F.col("total") > 1)).orderBy(F.desc("total"), "term")
+        kept = kept.limit(KEPT_GRAMS if size else KEPT_WORDS).select("term", by_lang.alias("times")).toArrow().combine_chunks()
+        times = kept.column("times").combine_chunks()
+        counts = (times.flatten().to_numpy() + 0.5).reshape(-1, len(languages))
+        model.places.append({term: place for place, term in enumerate(kept.column("term").to_pylist())})
+        model.logs.append(np.log(counts / counts.sum(axis=0)))
+    return model
 
 
 class WordScorer:
@@ -102,25 +104,33 @@ class WordScorer:
         self.reset()
 
     def reset(self) -> None:
-        self.places = {word: i for i, word in enumerate(self.model.words)}
-        self.scores = list(self.model.words.values())
+        self.places = dict(self.model.places[0])
+        self.scores = np.zeros((len(self.places) + REMEMBERED_WORDS, len(self.model.languages)))
+        self.scores[: len(self.places)] = self.model.logs[0]
 
-    def unknown(self, word: str) -> np.ndarray:
+    def unknown(self, word: str) -> np.ndarray | float:
         for size in range(min(LONGEST_GRAM, len(word) + 2), 0, -1):
-            table = self.model.grams[size - 1]
-            known = [table[gram] for gram in word_grams(word, size) if gram in table]
+            places = self.model.places[size]
+            known = [places[gram] for gram in word_grams(word, size) if gram in places]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.model.languages))
+                return self.model.logs[size][known].mean(axis=0)
+        return 0.0
 
     def total(self, words: list[str]) -> np.ndarray:
-        if len(self.places) > len(self.model.words) + REMEMBERED_WORDS:
+        new = set(words).difference(self.places)
+        if len(self.places) + len(new) > len(self.scores):
             self.reset()
-        for word in set(words).difference(self.places):
-            self.places[word] = len(self.scores)
-            self.scores.append(self.unknown(word))
-        times = np.unique(np.fromiter(map(self.places.__getitem__, words), dtype=np.int64, count=len(words)), return_counts=True)
-        return times[1] @ np.array([self.scores[i] for i in times[0]])
+            new = set(words).difference(self.places)
+        total = np.zeros(len(self.model.languages))
+        for word in new:
+            score = self.unknown(word)
+            if len(self.places) < len(self.scores):
+                self.scores[len(self.places)] = score
+                self.places[word] = len(self.places)
+            else:
+                total += words.count(word) * score
+        places = [place for place in map(self.places.get, words) if place is not None]
+        return total + self.scores[places].sum(axis=0)
 
 
 def language_of(model: LanguageModel):
@@ -132,12 +142,12 @@ def language_of(model: LanguageModel):
     """
 
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scorer = WordScorer(model)
+        scorer = WordScorer(model) if model.languages else None
         for texts in batches:
             langs, scores = [], []
             for text in texts:
                 words = LETTERS.findall((text.as_py() or "").lower())
-                if not model.languages or not any(char.isalpha() for word in words for char in word):
+                if scorer is None or not any(char.isalpha() for word in words for char in word):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue

@@ -1,7 +1,7 @@
 """Words and hashes of whole Arrow text columns, computed with numpy on the column's own bytes.
 
-Everything here runs inside Spark tasks. A column is worked through in runs of rows of a few
-megabytes, so memory follows the longest text, not the batch.
+Everything here runs inside Spark tasks. A column is worked through in runs of rows of about a
+megabyte, so memory follows the longest text, not the batch.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 HASH_BLOCK = 1 << 18
 
 # Multipliers of the rolling hashes; any odd 64-bit numbers do.

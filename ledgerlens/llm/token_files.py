@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
-CACHED_PIECES = 1 << 19
+CACHED_PIECES = 3 << 17
 BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids long, doc_ids array<long>, doc_ends array<long>, bits int, packed binary"
 )
-# A tokenizer of byte-level pieces never joins what stands before a space to the space and what
-# follows, so texts may be encoded between these places and equal parts only once.
+# No token of a byte-level tokenizer spans the end of a word and the space after it. Texts may be encoded
+# between these places, and equal pieces only once.
 PIECE_BREAK = re.compile(r"(?<=\S)(?= )")
 
 
@@ -63,25 +64,48 @@ def unpack_ids(packed: bytes, bits: int, start: int, end: int) -> np.ndarray:
 
 
 class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, remembering the pieces between spaces."""
+    """Encodes texts with a byte-level tokenizer, remembering the pieces they are made of."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Bytes that each id stands for; a byte-level vocabulary writes a byte as one character.
+        sizes = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, place in self.tokenizer.get_vocab().items():
+            sizes[place] = len(token)
+        self.sizes = sizes
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        parts = [PIECE_BREAK.split(text) for text in texts]
+        parts = [[text] if any(token in text for token in self.special) else PIECE_BREAK.split(text) for text in texts]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = list({piece for pieces in parts for piece in pieces}.difference(self.known))
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = {piece for pieces in parts for piece in pieces}.difference(self.known)
+        whole = {pieces[0] for pieces in parts if len(pieces) == 1}
+        # Pieces from a space to a word's end can stand in one text; the ids' bytes tell them apart.
+        joined = [piece for piece in new if piece[:1] == " " and piece[1:] and not piece[-1].isspace() and piece not in whole]
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.cumsum([len(piece.encode()) for piece in joined], dtype=np.int64)
+        ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)
+        packed, begin = ids.tobytes(), 0
+        for piece, end in zip(joined, ends.tolist()):
+            self.known[piece] = packed[begin:end]
+            begin = end
+        single = list(new.difference(joined))
+        for piece, encoding in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self.known[piece] = np.array(encoding.ids, dtype="<u4").tobytes()
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in parts]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
     end = np.array([end_id], dtype="<u4").tobytes()
 
@@ -105,7 +129,7 @@ def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
         )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = shared_encoder(tokenizer_json)
         at = [TaskContext.get().partitionId(), 0, 0]
         doc_ids, encoded, size = [], [], 0
         for batch in batches:
