@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 
 # 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SS', nothing before or after.
-CALENDAR_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+CALENDAR_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def timestamp_literal(value: str | dt.datetime) -> Column:

@@ -38,7 +38,7 @@ from ledgerlens.functions.dates import parse_calendar_time
 from ledgerlens.schemas import MONEY
 from ledgerlens.session import require_checkpoint_dir
 
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 REASONS = ["null_id", "duplicate_in_batch", "existing_id", "bad_amount", "bad_timestamp"]
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dates import whole_days_between
 from ledgerlens.functions.text import contact_label
 from ledgerlens.operators import purchases, valuation
 from ledgerlens.operators.correlation import correlation_matrix
@@ -363,3 +364,49 @@ SELECT metric_x, metric_y,
             ELSE c END AS corr
 FROM pairs
 """
+
+
+# Rank error of the spend percentiles: one in so many customers of a segment.
+PERCENTILE_ACCURACY = 10_000
+
+
+def customer_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of spend per segment, each the spend of a customer whose rank is
+    off by 0.01% of the segment at most."""
+    share = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return (
+        valuation.with_segment(_profile(spark, data_dir))
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("customer_count"),
+            *(F.percentile_approx("total_spent", p, PERCENTILE_ACCURACY).alias(name) for name, p in share.items()),
+        )
+    )
+
+
+def customer_first_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days from each customer's registration to the first order, and on every row the percentage
+    of customers who ordered on their first day."""
+    orders = tables.orders(spark, data_dir).groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
+    customers = tables.customers(spark, data_dir).select(F.col("id").alias("customer_id"), F.col("created_at").alias("registration_date"))
+    gaps = customers.join(orders, "customer_id").withColumn(
+        "days_to_first_order", whole_days_between(F.col("registration_date"), F.col("first_order_date"))
+    )
+    first_day = F.count_if(F.col("days_to_first_order") == 0) * F.lit(100.0)
+    share = gaps.agg(F.try_divide(first_day, F.count("days_to_first_order")).alias("first_day_share_pct"))
+    return gaps.crossJoin(F.broadcast(share)).select(
+        "customer_id", "registration_date", "first_order_date", "days_to_first_order", "first_day_share_pct"
+    )
+
+
+CUSTOMER_FIRST_ORDER_GAP_SQL = """
+WITH gaps AS (
+  SELECT c.id AS customer_id, c.created_at AS registration_date, min(o.order_date) AS first_order_date
+  FROM crm_customers c JOIN shop_orders o ON o.customer_id = c.id GROUP BY 1, 2
+), days AS (
+  SELECT *, CAST(floor((epoch_us(first_order_date) - epoch_us(registration_date)) / 86400000000) AS BIGINT) AS days FROM gaps
+)
+SELECT customer_id, registration_date, first_order_date, days AS days_to_first_order,
+       100.0 * count(*) FILTER (days = 0) OVER () / nullif(count(days) OVER (), 0) AS first_day_share_pct
+FROM days
+"""

@@ -48,7 +48,7 @@ def setup_and_test_job(spark: SparkSession, data_dir: str, work_dir: str) -> Dat
     customers = loaded_table(customers_base, new_customers, ["id", "name", "email", "created_at"])
     orders = loaded_table(orders_base, new_orders, ["id", "customer_id", "amount", "order_date", "status"])
     smoke = join_sources(orders, customers, "id", "inner").select(*SMOKE_COLUMNS)
-    checked = conn.track(RELATIONAL, "join test: orders joined to customers on id", smoke, keep=True)
+    checked = conn.track(RELATIONAL, "join test: orders joined to customers on id", smoke)
     if checked.isEmpty():
         raise AssertionError("join test returned no rows")
     return checked
@@ -109,9 +109,9 @@ def customer_analytics_report_job(
     orders = conn.source(RELATIONAL).session.table("orders")
     customers = conn.source(DATABASE_FILE).session.table("customers")
     profile = conn.track(
-        RELATIONAL, "customer purchase analysis", purchases.customer_profile(orders, customers), keep=True
+        RELATIONAL, "customer purchase analysis", purchases.customer_profile(orders, customers)
     )
-    monthly = conn.track(RELATIONAL, "monthly revenue trends", revenue.monthly_revenue(orders), keep=True)
+    monthly = conn.track(RELATIONAL, "monthly revenue trends", revenue.monthly_revenue(orders))
     status = conn.track(RELATIONAL, "order status summary", revenue.status_summary(orders))
     valued = value_profile(profile, as_of)
     segmented = valuation.with_segment(profile)
@@ -147,9 +147,9 @@ def report_export_job(
     """Append monthly growth, segment distribution and the correlation matrix to their own output
     tables under one run stamp; earlier runs' rows stay. Returns, per output, the rows read back
     under this run's stamp."""
+    stamp = run_stamp(spark)
     orders = tables.orders(spark, data_dir)
     profile = purchases.customer_profile(orders, tables.customers(spark, data_dir)).checkpoint(eager=True)
-    stamp = run_stamp(spark)
     outputs = {
         "monthly_growth": revenue.with_growth(revenue.monthly_revenue(orders)),
         "segment_distribution": segments.segment_distribution(valuation.with_segment(profile)),

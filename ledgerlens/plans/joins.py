@@ -17,7 +17,7 @@ def _contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's name and email, on the customer key."""
     orders = tables.orders(spark, data_dir).select("customer_id", F.col("id").alias("order_id"), "amount")
-    return join_sources(orders, _contacts(spark, data_dir), "customer_id", "inner")
+    return join_sources(orders, _contacts(spark, data_dir), "customer_id", "inner", match_nulls=False)
 
 
 JOIN_INNER_SQL = """

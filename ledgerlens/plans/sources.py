@@ -122,3 +122,38 @@ def create_tables_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     if before != after:
         raise RuntimeError(f"create-if-absent changed existing tables: {before} -> {after}")
     return lifecycle.describe_columns(spark, empty.sources)
+
+
+ORDERS_BY_MONTH = (
+    "SELECT CAST(DATE_TRUNC('month', order_date) AS DATE) AS month, COUNT(*) AS n, SUM(amount) AS revenue "
+    "FROM orders GROUP BY 1"
+)
+REGISTRATIONS_BY_MONTH = "SELECT CAST(DATE_TRUNC('month', created_at) AS DATE) AS month, COUNT(*) AS n FROM customers GROUP BY 1"
+
+
+def join_query_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and registrations by month: one query on each source, both logged, joined on the month."""
+    return connect_to_tables(spark, data_dir).join_queries(ORDERS_BY_MONTH, REGISTRATIONS_BY_MONTH, "month", "outer")
+
+
+JOIN_QUERY_TEXTS_SQL = """
+SELECT coalesce(o.month, c.month) AS month, o.n AS n_pg, o.revenue, c.n AS n_sqlite
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS n, sum(amount) AS revenue
+      FROM shop_orders GROUP BY 1) o
+FULL JOIN (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS n FROM crm_customers GROUP BY 1) c
+ON o.month IS NOT DISTINCT FROM c.month
+"""
+
+
+def connector_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the statements behind the analytics report cost: one connector's own statistics."""
+    conn = connect_to_tables(spark, data_dir)
+    conn.execute(
+        "SELECT customer_id, COUNT(*) AS total_orders, SUM(amount) AS total_spent, AVG(amount) AS avg_order_value "
+        "FROM orders GROUP BY customer_id",
+        RELATIONAL,
+    )
+    conn.execute("SELECT id AS customer_id, name, email, created_at FROM customers", DATABASE_FILE)
+    conn.execute(ORDERS_BY_MONTH, RELATIONAL)
+    conn.execute("SELECT status, COUNT(*) AS order_count, SUM(amount) AS total_amount FROM orders GROUP BY status", RELATIONAL)
+    return conn.statistics()

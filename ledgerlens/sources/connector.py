@@ -17,12 +17,15 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.operators.joins import join_sources
+from ledgerlens.operators.query_log import query_stats
 from ledgerlens.session import require_checkpoint_dir
 
 RELATIONAL = "postgres"
@@ -113,29 +116,28 @@ class Connector:
             raise UnknownSourceError(f"unknown source {name!r}; known: {sorted(self.sources)}")
         return self.sources[name]
 
-    def execute(self, statement: str, source: str = RELATIONAL, keep: bool = False) -> DataFrame:
+    def execute(self, statement: str, source: str = RELATIONAL) -> DataFrame:
         """Run ``statement`` on ``source`` and return its rows (no columns for commands).
 
-        The rows are computed and counted when the statement runs. With ``keep`` they are also
-        materialised in the checkpoint folder, so later use does not run the statement again;
-        without it the returned DataFrame stays lazy and is recomputed when used.
+        The statement runs once: the same pass computes all columns, counts the rows and stores them in
+        the checkpoint folder, from where the returned DataFrame reads them.
         """
         target = self.source(source)
         started = time.perf_counter()
         result = target.session.sql(statement)
-        return self._record(source, statement, result, started, keep)
+        return self._record(source, statement, result, started)
 
-    def track(self, source: str, description: str, df: DataFrame, keep: bool = False) -> DataFrame:
+    def track(self, source: str, description: str, df: DataFrame) -> DataFrame:
         """Run a DataFrame-API statement against ``source`` and log it under ``description``."""
         self.source(source)
-        return self._record(source, description, df, time.perf_counter(), keep)
+        return self._record(source, description, df, time.perf_counter())
 
-    def _record(self, source: str, text: str, result: DataFrame, started: float, keep: bool) -> DataFrame:
+    def _record(self, source: str, text: str, result: DataFrame, started: float) -> DataFrame:
         if result.columns:
-            if keep:
-                require_checkpoint_dir(self.spark)
-                result = result.checkpoint(eager=True)
-            rows = result.count()
+            require_checkpoint_dir(self.spark)
+            seen = Observation()
+            result = result.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+            rows = seen.get["rows"]
         else:
             rows = 0
         elapsed = time.perf_counter() - started
@@ -146,6 +148,22 @@ class Connector:
         """This connector's log rows, in the layout of the stored query log."""
         return self.spark.createDataFrame(self._history, schemas.QUERY_LOG)
 
+    def statistics(self) -> DataFrame:
+        """Number of statements this connector ran, their mean and longest time and all rows returned."""
+        return query_stats(self.history())
+
+    def join_queries(
+        self, relational_query: str, file_query: str, on: str | Sequence[str] | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Run one query on each source, log both and join the results.
+
+        ``on`` defaults to all columns that both have; null keys match each other. Other names on both
+        sides get the suffix of their source.
+        """
+        left = self.execute(relational_query, RELATIONAL)
+        right = self.execute(file_query, DATABASE_FILE)
+        return join_sources(left, right, on, how)
+
     def append_history(self, log_path: str) -> None:
         """Append this connector's log rows to the log table at ``log_path``."""
         self.history().write.mode("append").parquet(log_path)

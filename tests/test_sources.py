@@ -42,7 +42,7 @@ def test_log_records_successes_only_and_commands_return_no_rows(spark):
     conn = fresh_connector(spark)
     conn.execute("CREATE TABLE IF NOT EXISTS t (id BIGINT, v STRING) USING parquet", "sqlite")
     conn.execute("INSERT INTO t VALUES (1, 'a'), (2, 'b')", "sqlite")
-    rows = conn.execute("SELECT * FROM t", "sqlite", keep=True)
+    rows = conn.execute("SELECT * FROM t", "sqlite")
     assert rows.count() == 2
     with pytest.raises(Exception):
         conn.execute("SELECT * FROM no_such_table", "sqlite")
