@@ -47,8 +47,8 @@ def document_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Features of every line with a word, neighbours' included, and the lines' lengths."""
     lines = [line for line in text.split("\n") if line and not line.isspace()]
     shapes = np.array([line_shape(line, before) for line, before in zip(lines, ["", *lines])], dtype=float).reshape(-1, N_SHAPE)
-    none = np.zeros((1, N_SHAPE))
-    before, after = np.concatenate([none, shapes])[:-1], np.concatenate([shapes, none])[1:]
+    # The first and last line stand in for the neighbour they lack.
+    before, after = np.concatenate([shapes[:1], shapes[:-1]]), np.concatenate([shapes[1:], shapes[-1:]])
     features = np.concatenate([shapes, before, after, np.ones((len(lines), 1))], axis=1)
     return features, np.array([len(line) for line in lines], dtype=float)
 
