@@ -211,7 +211,7 @@ def test_language(spark, empty):
 def test_quality_classifier(spark, empty):
     # Made-up junk: every word carries marks, or the text is one word over and over.
     good = [(prose(i, 40) + "\n" + prose(i + 500, 30), 1) for i in range(60)]
-    bad = [("\n".join(" ".join(f"{w}###" for w in prose(i, 30).split()) for _ in range(2)), 0) for i in range(30)]
+    bad = [(text.replace(" ", "### "), 0) for text, _ in good[:30]]
     model = fit_quality_model(spark.createDataFrame([*good, *bad, (None, 1), ("x", None)], "text string, quality int"))
     asked = [prose(900, 50), " ".join(f"{w}###" for w in prose(901, 50).split()), None, "\n \n"]
     frame = spark.createDataFrame([(i, t) for i, t in enumerate(asked)], "i int, text string")
