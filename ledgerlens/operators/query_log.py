@@ -64,10 +64,10 @@ def _seconds(c: Column) -> Column:
 def stats_lines(stats: DataFrame) -> DataFrame:
     """The statistics row as four printable lines (times to three decimals), with line_no."""
     lines = F.array(
-        F.concat(F.lit("Total Queries Run: "), F.col("total_queries").cast("string")),
-        F.concat(F.lit("Average Execution Time: "), _seconds(F.col("avg_execution_time"))),
-        F.concat(F.lit("Maximum Execution Time: "), _seconds(F.col("max_execution_time"))),
-        F.concat(F.lit("Total Rows Returned: "), F.col("total_rows_returned").cast("string")),
+        F.concat(F.lit("Statements: "), F.col("total_queries").cast("string")),
+        F.concat(F.lit("Mean time: "), _seconds(F.col("avg_execution_time"))),
+        F.concat(F.lit("Longest time: "), _seconds(F.col("max_execution_time"))),
+        F.concat(F.lit("Rows fetched: "), F.col("total_rows_returned").cast("string")),
     )
     return stats.select(F.posexplode(lines).alias("_pos", "line")).select(
         (F.col("_pos") + 1).cast("int").alias("line_no"), "line"

@@ -137,8 +137,8 @@ def test_empty_log_statistics(spark):
     row = query_stats(empty).collect()[0]
     assert tuple(row) == (0, None, None, 0)
     lines = [r.line for r in stats_lines(query_stats(empty)).orderBy("line_no").collect()]
-    assert lines == ["Total Queries Run: 0", "Average Execution Time: n/a",
-                     "Maximum Execution Time: n/a", "Total Rows Returned: 0"]
+    assert lines == ["Statements: 0", "Mean time: n/a",
+                     "Longest time: n/a", "Rows fetched: 0"]
 
 
 def test_statistics_lines(spark):
@@ -150,8 +150,8 @@ def test_statistics_lines(spark):
     )
     stats = query_stats(log.distinct())
     lines = [r.line for r in stats_lines(stats).orderBy("line_no").collect()]
-    assert lines == ["Total Queries Run: 2", "Average Execution Time: 0.756 seconds",
-                     "Maximum Execution Time: 1.500 seconds", "Total Rows Returned: 10"]
+    assert lines == ["Statements: 2", "Mean time: 0.756 seconds",
+                     "Longest time: 1.500 seconds", "Rows fetched: 10"]
 
 
 def test_global_position_is_a_total_order(spark):

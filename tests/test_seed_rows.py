@@ -1,8 +1,9 @@
-"""Golden results on a four-customer, six-order example worked out by hand."""
+"""Golden results on a three-customer, six-order example worked out by hand."""
 
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,98 +14,84 @@ from ledgerlens.operators.joins import join_sources
 from ledgerlens.plans.customers import value_profile
 
 T = dt.datetime
-AS_OF = "2024-04-01 00:00:00"
+AS_OF = "2024-06-01 00:00:00"
 
 
 @pytest.fixture(scope="module")
 def seed(spark):
-    # Made-up customers and orders for the test.
-    customers = spark.createDataFrame(
-        [
-            (1, "John Doe", "john@example.com", T(2024, 1, 1, 10)),
-            (2, "Jane Smith", "jane@example.com", T(2024, 1, 15, 11)),
-            (3, "Bob Wilson", "bob@example.com", T(2024, 2, 1, 9)),
-            (4, "Alice Brown", "alice@example.com", T(2024, 2, 15, 14)),
-        ],
-        schemas.CUSTOMERS,
-    )
-    orders = spark.createDataFrame(
-        [
-            (1, 1, Decimal("100.00"), T(2024, 1, 5, 14, 30), "completed"),
-            (2, 1, Decimal("200.00"), T(2024, 2, 10, 16, 45), "completed"),
-            (3, 2, Decimal("150.00"), T(2024, 2, 15, 12, 20), "completed"),
-            (4, 3, Decimal("300.00"), T(2024, 3, 1, 9, 15), "pending"),
-            (5, 2, Decimal("175.00"), T(2024, 3, 5, 11, 30), "completed"),
-            (6, 4, Decimal("75.00"), T(2024, 3, 10, 10, 0), "completed"),
-        ],
-        schemas.ORDERS,
-    )
-    return orders, customers
+    # Customers and orders made up for this test.
+    customers = [
+        (11, "Ada Quill", "ada@quill.example", T(2024, 5, 12, 6)),
+        (12, "Tomas Reed", None, T(2024, 4, 22)),
+        (13, "Ines Vogt", "ines@vogt.example", T(2024, 5, 31, 12)),
+    ]
+    orders = [
+        (12, 11, Decimal("240.00"), T(2024, 5, 13, 8), "completed"),
+        (13, 11, Decimal("60.50"), T(2024, 5, 20, 9), "shipped"),
+        (14, 12, Decimal("19.00"), T(2024, 5, 2, 17), "completed"),
+        (15, 12, Decimal("21.00"), T(2024, 5, 31, 23, 59), "completed"),
+        (16, 12, Decimal("160.00"), T(2024, 4, 23), "pending"),
+        (17, 13, Decimal("250.00"), T(2024, 5, 31, 13), "completed"),
+    ]
+    return spark.createDataFrame(orders, schemas.ORDERS), spark.createDataFrame(customers, schemas.CUSTOMERS)
 
 
 def test_customer_values(spark, seed):
-    orders, customers = seed
-    profile = purchases.customer_profile(orders, customers)
+    profile = purchases.customer_profile(*seed)
     got = {r.customer_id: r for r in value_profile(profile, AS_OF).collect()}
+    # Scores: 30 an order, 40 times the share of the top spend, 30 times the completed share.
     expected = {
-        1: (2, 300, 150, 2, 0, 90, 3.333333, "High Value", 126.923077),
-        2: (2, 325, 162.5, 2, 0, 76, 4.276316, "High Value", 130.0),
-        3: (1, 300, 300, 0, 1, 59, 5.084746, "High Value", 66.923077),
-        4: (1, 75, 75, 1, 0, 45, 1.666667, "Low Value", 69.230769),
+        11: (2, 300.5, 150.25, 1, 0, 19, 300.5 / 19, "High Value", 60 + 40 + 15),
+        12: (3, 200.0, 200 / 3, 2, 1, 40, 5.0, "Medium Value", 90 + 8000 / 300.5 + 20),
+        13: (1, 250.0, 250.0, 1, 0, 0, None, "Medium Value", 30 + 10000 / 300.5 + 30),
     }
-    for cid, e in expected.items():
-        r = got[cid]
-        assert (r.order_count, float(r.total_spent), r.avg_order_value, r.completed_orders, r.pending_orders,
-                r.days_since_registration) == e[:6]
-        assert r.daily_value == pytest.approx(e[6], abs=1e-6)
-        assert r.segment == e[7]
-        assert r.engagement_score == pytest.approx(e[8], abs=1e-6)
-    eligible = valuation.coupon_candidates(valuation.with_engagement(profile))
-    assert [r.customer_id for r in eligible.orderBy(F.desc("engagement_score")).collect()] == [2, 1]
+    assert set(got) == set(expected)
+    for customer, e in expected.items():
+        r = got[customer]
+        assert (r.order_count, r.completed_orders, r.pending_orders, r.days_since_registration, r.segment) == (e[0], *e[3:6], e[7])
+        assert [float(r.total_spent), r.avg_order_value, r.engagement_score] == pytest.approx([e[1], e[2], e[8]])
+        assert r.daily_value == (None if e[6] is None else pytest.approx(e[6]))
+    eligible = valuation.coupon_candidates(valuation.with_engagement(profile), 100)
+    assert [r.customer_id for r in eligible.orderBy(F.desc("engagement_score")).collect()] == [12, 11]
 
 
 def test_months_and_statuses(spark, seed):
     orders, _ = seed
-    months = revenue.with_growth(revenue.monthly_revenue(orders)).orderBy("position").collect()
-    assert [float(r.revenue) for r in months] == [100, 350, 550]
-    assert [r.growth_rate for r in months][0] is None
-    assert [r.growth_rate for r in months][1:] == pytest.approx([250.0, 57.142857], abs=1e-6)
+    april, may = revenue.with_growth(revenue.monthly_revenue(orders)).orderBy("position").collect()
+    assert (float(april.revenue), april.growth_rate, float(may.revenue)) == (160.0, None, 590.5)
+    assert may.growth_rate == pytest.approx(269.0625)
     detail = revenue.monthly_revenue(orders).orderBy("position").collect()
-    assert [(r.total_orders, r.unique_customers, float(r.completed_revenue)) for r in detail] == [
-        (1, 1, 100), (2, 2, 350), (3, 3, 250)]
-    assert detail[2].avg_order_value == pytest.approx(183.333333, abs=1e-6)
-    status = {r.status: (r.order_count, r.customer_count, float(r.total_amount), r.avg_amount)
-              for r in revenue.status_summary(orders).collect()}
-    assert status == {"completed": (5, 3, 700.0, 140.0), "pending": (1, 1, 300.0, 300.0)}
+    assert [(r.total_orders, r.unique_customers, float(r.completed_revenue)) for r in detail] == [(1, 1, 0), (5, 3, 530)]
+    assert detail[1].avg_order_value == pytest.approx(118.1)
+    rows = revenue.status_summary(orders).collect()
+    status = {r.status: (r.order_count, r.customer_count, float(r.total_amount), r.avg_amount) for r in rows}
+    assert status == {"completed": (4, 3, 530.0, 132.5), "shipped": (1, 1, 60.5, 60.5), "pending": (1, 1, 160.0, 160.0)}
 
 
 def test_segments_and_correlations(spark, seed):
-    orders, customers = seed
-    profile = purchases.customer_profile(orders, customers)
+    profile = purchases.customer_profile(*seed)
     segmented = valuation.with_segment(profile)
     stats = {r.segment: r for r in segments.segment_stats(segmented).collect()}
-    assert set(stats) == {"High Value", "Low Value"}
-    high = stats["High Value"]
-    assert (high.customer_count, high.total_spent_sum, high.total_spent_mean, high.total_spent_min,
-            high.total_spent_max, high.order_count_sum, high.order_count_mean) == (3, 925.0, 308.33, 300.0, 325.0, 5, 1.67)
+    assert set(stats) == {"High Value", "Medium Value"}
+    medium = stats["Medium Value"]
+    assert (medium.customer_count, medium.total_spent_sum, medium.total_spent_mean, medium.total_spent_min) == (2, 450, 225, 200)
+    assert (medium.total_spent_max, medium.order_count_sum, medium.order_count_mean) == (250, 4, 2)
     shares = {r.segment: r.share_pct for r in segments.segment_distribution(segmented).collect()}
-    assert shares == {"High Value": 75.0, "Low Value": 25.0}
-    corr = {(r.metric_x, r.metric_y): r.corr for r in correlation_matrix(valuation.with_tenure(profile, AS_OF)).collect()}
-    expected = {
-        ("order_count", "total_spent"): 0.615457, ("order_count", "avg_order_value"): -0.192450,
-        ("order_count", "completed_orders"): 0.904534, ("order_count", "days_since_registration"): 0.911371,
-        ("total_spent", "avg_order_value"): 0.653816, ("total_spent", "completed_orders"): 0.222681,
-        ("total_spent", "days_since_registration"): 0.763561, ("avg_order_value", "completed_orders"): -0.591864,
-        ("avg_order_value", "days_since_registration"): 0.093920,
-        ("completed_orders", "days_since_registration"): 0.700268,
+    assert shares == pytest.approx({"High Value": 100 / 3, "Medium Value": 200 / 3}, abs=0.01)
+    metrics = {
+        "order_count": [2, 3, 1],
+        "total_spent": [300.5, 200, 250],
+        "avg_order_value": [150.25, 200 / 3, 250],
+        "completed_orders": [1, 2, 1],
+        "days_since_registration": [19, 40, 0],
     }
-    for (x, y), value in expected.items():
-        assert corr[(x, y)] == pytest.approx(value, abs=1e-6)
-        assert corr[(y, x)] == pytest.approx(value, abs=1e-6)
+    expected = np.corrcoef(list(metrics.values()))
+    for r in correlation_matrix(valuation.with_tenure(profile, AS_OF)).collect():
+        x, y = list(metrics).index(r.metric_x), list(metrics).index(r.metric_y)
+        assert r.corr == pytest.approx(expected[x, y], abs=1e-9)
 
 
-def test_join_on_order_id_pairs_four_rows(spark, seed):
+def test_join_on_order_id_pairs_unrelated_rows(spark, seed):
     orders, customers = seed
-    assert join_sources(orders, customers, "id").count() == 4
-    by_customer = join_sources(orders, customers.withColumnRenamed("id", "customer_id"), "customer_id")
-    assert by_customer.count() == 6
+    assert {r.id for r in join_sources(orders, customers, "id").collect()} == {12, 13}
+    assert join_sources(orders, customers.withColumnRenamed("id", "customer_id"), "customer_id").count() == 6
