@@ -14,25 +14,28 @@ Parquet gives atomic commits from many executors on any store, and statistics on
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
+SLICE_DOCUMENTS = 1024
 CACHED_PIECES = 3 << 17
 BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids long, doc_ids array<long>, doc_ends array<long>, bits int, packed binary"
 )
 # No token of a byte-level tokenizer spans the end of a word and the space after it. Texts may be encoded
-# between these places, and equal pieces only once.
-PIECE_BREAK = re.compile(r"(?<=\S)(?= )")
+# between these places, and equal pieces only once. Bytes that end a non-ASCII space don't count as a word's.
+WORD_END = np.ones(256, dtype=bool)
+WORD_END[:0x21] = False
+WORD_END[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
 
 
 def bits_for(vocabulary: int) -> int:
@@ -78,13 +81,9 @@ class PieceEncoder:
         self.sizes = sizes
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
-        parts = [[text] if any(token in text for token in self.special) else PIECE_BREAK.split(text) for text in texts]
-        if len(self.known) > CACHED_PIECES:
-            self.known.clear()
-        new = {piece for pieces in parts for piece in pieces}.difference(self.known)
-        whole = {pieces[0] for pieces in parts if len(pieces) == 1}
+    def learn(self, pieces: list[str], whole: set[str]) -> None:
+        """Encode pieces not known yet; those in ``whole`` may hold special tokens."""
+        new = [piece for piece in pieces if piece not in self.known]
         # Pieces from a space to a word's end can stand in one text; the ids' bytes tell them apart.
         joined = [piece for piece in new if piece[:1] == " " and piece[1:] and not piece[-1].isspace() and piece not in whole]
         ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -94,10 +93,38 @@ class PieceEncoder:
         for piece, end in zip(joined, ends.tolist()):
             self.known[piece] = packed[begin:end]
             begin = end
-        single = list(new.difference(joined))
+        single = list(set(new).difference(joined))
         for piece, encoding in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self.known[piece] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in parts]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and where each text's ids end. No text may be null."""
+        texts = texts.cast(pa.large_string())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        breaks = np.flatnonzero((data[1:] == ord(" ")) & WORD_END[data[:-1]]) + 1
+        whole = set()
+        for token in self.special:
+            for row in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
+                breaks = breaks[(breaks <= offsets[row]) | (breaks >= offsets[row + 1])]
+                whole.add(texts[row].as_py())
+        edges = np.sort(np.concatenate([offsets, breaks]), kind="stable")
+        edges = edges[np.append(True, edges[1:] > edges[:-1])]
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
+        distinct, which = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        self.learn(distinct, whole)
+        packed = [self.known[piece] for piece in distinct]
+        sizes = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
+        starts = (np.cumsum(sizes) - sizes)[which]
+        sizes = sizes[which]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = np.frombuffer(b"".join(packed), dtype="<u4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        return ids, ends[np.searchsorted(edges, offsets[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -107,21 +134,20 @@ def shared_encoder(tokenizer_json: str) -> PieceEncoder:
 
 
 def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def block_row(at: list[int], doc_ids: list, encoded: list[bytes]) -> pa.RecordBatch:
-        ids = np.frombuffer(b"".join(encoded), dtype="<u4")
+    def block_row(at: list[int], parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        ids = np.concatenate([ids for _, ids, _ in parts])
+        sizes = np.concatenate([np.diff(ends, prepend=0) for _, _, ends in parts])
         shard, block, first = at
         at[1:] = [block + 1, first + len(ids)]
-        ends = np.cumsum([len(x) // 4 for x in encoded])
+        documents = pa.array([0, len(sizes)], pa.int32())
         return pa.RecordBatch.from_arrays(
             [
                 pa.array([shard], pa.int32()),
                 pa.array([block], pa.int32()),
                 pa.array([first], pa.int64()),
                 pa.array([len(ids)], pa.int64()),
-                pa.array([doc_ids], pa.list_(pa.int64())),
-                pa.array([ends], pa.list_(pa.int64())),
+                pa.ListArray.from_arrays(documents, pa.concat_arrays([doc_ids for doc_ids, _, _ in parts])),
+                pa.ListArray.from_arrays(documents, pa.array(np.cumsum(sizes))),
                 pa.array([bits], pa.int32()),
                 pa.array([pack_ids(ids, bits)], pa.binary()),
             ],
@@ -131,19 +157,19 @@ def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_json)
         at = [TaskContext.get().partitionId(), 0, 0]
-        doc_ids, encoded, size = [], [], 0
+        parts, size = [], 0
         for batch in batches:
-            for begin in range(0, batch.num_rows, 256):
-                part = batch.slice(begin, 256)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
-                    doc_ids.append(doc_id)
-                    encoded.append(ids + end)
-                    size += len(ids) // 4 + 1
-                    if size >= BLOCK_IDS:
-                        yield block_row(at, doc_ids, encoded)
-                        doc_ids, encoded, size = [], [], 0
-        if doc_ids:
-            yield block_row(at, doc_ids, encoded)
+            for begin in range(0, batch.num_rows, SLICE_DOCUMENTS):
+                part = batch.slice(begin, SLICE_DOCUMENTS)
+                ids, ends = encoder.encode(part.column(1))
+                ids = np.insert(ids, ends, end_id)
+                parts.append((part.column(0), ids, ends + np.arange(1, len(ends) + 1)))
+                size += len(ids)
+                if size >= BLOCK_IDS:
+                    yield block_row(at, parts)
+                    parts, size = [], 0
+        if parts:
+            yield block_row(at, parts)
 
     return write
 
