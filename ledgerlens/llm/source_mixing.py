@@ -171,7 +171,8 @@ def mix_sources(docs: DataFrame, work_folder: str, **options) -> DataFrame:
     shard = F.size(F.filter("shard_ends", lambda end: end <= F.col("drawn")))
     return (
         drawn.select("row", shard.alias("shard"), F.xxhash64("key", "drawn").alias("place"))
-        .repartition("shard")
+        # By range, a shard of any size spreads over as many tasks as it needs and keeps its order.
+        .repartitionByRange("shard", "place")
         .sortWithinPartitions("shard", "place")
         .select("row.*")
     )
