@@ -227,11 +227,11 @@ def _per_document(value_of: Callable[[np.ndarray], object], value_type: pa.DataT
 def _placed_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks with ``start``, the number of ids before each in the whole corpus."""
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
-    # One row a shard, so this window stays small whatever the corpus holds.
+    # One row a shard, which is one a writing task: small enough for one window and to be sent to all readers.
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("shard_ids"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     offsets = shards.select("shard", F.coalesce(F.sum("shard_ids").over(before), F.lit(0)).alias("offset"))
-    return blocks.join(offsets, "shard").select(
+    return blocks.join(F.broadcast(offsets), "shard").select(
         (F.col("offset") + F.col("first_id")).alias("start"), "doc_ids", "doc_ends", "bits", "packed"
     )
 
