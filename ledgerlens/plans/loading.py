@@ -1,16 +1,16 @@
 """Load raw INSERT batches into the customers and orders tables.
 
 A loaded table is the existing rows (read where they already live) plus the rows this loader
-appended, kept in ``<table_dir>/rows`` with their batch_id. Rejected batches are recorded in
-``<table_dir>/rejections``. Both are plain Parquet appends: the accepted rows of one run are one
-Spark write job, committed or not as a whole, and they are written before the rejections. A rerun
-therefore sees every batch an earlier run committed as decided and never applies it again; a batch
-whose rejection was lost with a crash is simply judged again, against the same state, with the same
-result.
+appended. Each run writes its accepted rows and its rejections below ``<table_dir>/runs/<run>`` and
+then publishes both at once by adding one row to ``<table_dir>/published``. Readers see published runs
+only, so a run that stopped anywhere before that step changed nothing, and the next run decides its
+batches again against the same state. One run at a time may load a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +20,20 @@ from ledgerlens.operators.batches import InsertTarget
 from ledgerlens.session import run_folder
 from ledgerlens.sources import tables
 
+ROWS = "rows"
+REJECTIONS = "rejections"
+
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def _published(spark: SparkSession, table_dir: str, part: str) -> DataFrame | None:
+    """Rows or rejections of all published runs, or None before the first."""
+    root = table_dir.rstrip("/")
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        runs = [row.run for row in spark.read.parquet(f"{root}/published").collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-
-
-def appended_rows_path(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/rows"
-
-
-def rejections_path(table_dir: str) -> str:
-    return f"{table_dir.rstrip('/')}/rejections"
+    return spark.read.parquet(*(f"{root}/runs/{run}/{part}" for run in runs))
 
 
 def load_batches(
@@ -45,25 +45,24 @@ def load_batches(
 ) -> DataFrame:
     """Apply every not-yet-decided batch of ``inserts`` to the table and return all rows this
     loader has appended to it (this run and earlier ones)."""
-    rows_path = appended_rows_path(table_dir)
-    rejected_path = rejections_path(table_dir)
-    prior_rows = _read_if_present(spark, rows_path)
-    prior_rejected = _read_if_present(spark, rejected_path)
+    prior_rows = _published(spark, table_dir, ROWS)
     decision = batches.decide(
         inserts,
         existing_rows.select("id"),
         target,
         prior_accepted=None if prior_rows is None else prior_rows.select("id", "batch_id"),
-        prior_rejected=prior_rejected,
+        prior_rejected=_published(spark, table_dir, REJECTIONS),
     )
-    decision.accepted_rows.write.mode("append").parquet(rows_path)
-    decision.rejections.write.mode("append").parquet(rejected_path)
-    return spark.read.parquet(rows_path)
+    root, run = table_dir.rstrip("/"), uuid.uuid4().hex
+    decision.accepted_rows.write.parquet(f"{root}/runs/{run}/{ROWS}")
+    decision.rejections.write.parquet(f"{root}/runs/{run}/{REJECTIONS}")
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{root}/published")
+    return _published(spark, table_dir, ROWS)
 
 
 def rejected_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Rejections recorded for a loaded table, or None before the first load."""
-    return _read_if_present(spark, rejections_path(table_dir))
+    return _published(spark, table_dir, REJECTIONS)
 
 
 def load_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:

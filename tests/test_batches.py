@@ -114,6 +114,41 @@ def test_rerun_applies_no_batch_twice(spark):
     assert again.groupBy("id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_unpublished_run_is_ignored_and_decided_again(spark):
+    ok = ("1", "2024-01-01 10:00:00", "x")
+    table_dir = tempfile.mkdtemp(prefix="ledgerlens-load-")
+    existing = spark.createDataFrame([(100,)], "id long")
+    # Batch 2 breaks two rules; its reason must stay the one that the first decision gives.
+    raw = order_batch(1, [(1, 5, *ok), (2, 5, *ok)]) + order_batch(2, [(7, 5, "x", "2024-01-01 10:00:00", "x")])
+    raw += order_batch(3, [(7, 5, *ok)])
+    inserts = spark.createDataFrame(raw, schemas.ORDER_INSERTS)
+    # Left behind by a run that stopped after half of its rows and before its rejections.
+    half = batches.decide(inserts, existing, batches.ORDERS).accepted_rows.where("id <> 2")
+    half.write.parquet(f"{table_dir}/runs/stopped/rows")
+    assert rejected_batches(spark, table_dir) is None
+    for _ in range(2):
+        rows = load_batches(spark, inserts, existing, batches.ORDERS, table_dir)
+        assert sorted(r.id for r in rows.collect()) == [1, 2, 7]
+        assert [(r.batch_id, r.reason) for r in rejected_batches(spark, table_dir).collect()] == [(2, "bad_amount")]
+
+
+def test_sources_show_loaded_rows_and_reports_count_them(spark):
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="ledgerlens-report-")
+    first = sorted(map(str, jobs.load_and_report_job(spark, folder, work).collect()))
+    conn = jobs.load_tables(spark, folder, work)
+    orders, customers = conn.execute("SELECT * FROM orders", "postgres"), conn.execute("SELECT * FROM customers", "sqlite")
+    appended = load_batches(spark, tables.order_inserts(spark, folder), tables.orders(spark, folder), batches.ORDERS, f"{work}/orders")
+    assert appended.count() > 0
+    assert orders.count() == tables.orders(spark, folder).count() + appended.count()
+    counted = orders.join(customers.select(F.col("id").alias("customer_id")), "customer_id").groupBy("customer_id").count()
+    again = jobs.load_and_report_job(spark, folder, work)
+    assert sorted(map(str, again.collect())) == first
+    assert {r.customer_id: r.order_count for r in again.collect()} == {r.customer_id: r["count"] for r in counted.collect()}
+    stamps = spark.read.parquet(f"{work}/report/customer_value_profile").select("run_stamp").distinct()
+    assert stamps.count() == 2
+
+
 def test_late_lower_batch_cannot_take_an_applied_id(spark):
     ok = ("1", "2024-01-01 10:00:00", "x")
     inserts = spark.createDataFrame(order_batch(3, [(5, 5, *ok)]) + order_batch(4, [(6, 5, *ok)]), schemas.ORDER_INSERTS)
