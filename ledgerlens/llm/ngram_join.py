@@ -12,8 +12,10 @@ a rare shingle counts one, a class of c frequent ones counts c - 1. Most sets fi
 and then take a few more, of which a partner must have just as many. Equal signatures meet in a range
 sort that spreads frequent ones over many tasks. Of the texts that share one, each is first verified
 against the most central text only. Those links join most of each group; afterwards only pairs that
-share a signature but lie in different components are left, and most of them can't reach the threshold
-because too many of their shingles occur nowhere else. No pair over the threshold is lost.
+share a signature but lie in different components are left. Most of them can't reach the threshold:
+too many of their shingles occur nowhere else, or the bitmaps of their sets differ in too many bits
+(each shingle flips one bit, so two sets differ in as many shingles as bits at least). No pair over
+the threshold is lost.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ REPORTED_TIMES = 3
 # Rare shingles that a set and its partner must share if either has that many beyond what may be missing.
 SHARED_RARE = 8
 FREQUENT_SHINGLES = 1 << 18
+# 64-bit words of a set's bitmap.
+BITMAP_WORDS = 8
 NODE_SCHEMA = "doc long, text_key long, node long, n_shingles long, shingle long, times long"
 
 
@@ -190,6 +194,23 @@ def _shingle_rows(size: int) -> Callable:
     return rows
 
 
+def set_bitmaps(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray:
+    """One row of BITMAP_WORDS integers a text, in which each of its shingles has flipped one bit."""
+    bit = mix(shingle) % np.uint64(64 * BITMAP_WORDS)
+    flips = np.bincount(text * 64 * BITMAP_WORDS + bit.astype(np.int64), minlength=texts * 64 * BITMAP_WORDS)
+    return np.packbits((flips % 2).astype(np.uint8)).view(np.int64).reshape(texts, BITMAP_WORDS)
+
+
+def _bitmaps(size: int):
+    def bitmaps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            rows = [set_bitmaps(*shingle_sets(run, size), len(run)) for _, run in text_runs(texts, WHITE_SPACE)]
+            words = np.concatenate(rows).ravel() if rows else np.zeros(0, np.int64)
+            yield pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BITMAP_WORDS, pa.int32()), pa.array(words))
+
+    return F.arrow_udf(bitmaps, "array<long>").asNondeterministic()
+
+
 def _similar(size: int, percent: int):
     def sets(texts: pa.Array) -> list[np.ndarray]:
         out = []
@@ -256,7 +277,7 @@ def near_duplicate_groups(
     )
     involved = shared.select("node").distinct().join(first, "node")
     compared = texts.join(involved, ["doc", "text_key"]).groupBy("node").agg(F.first("size").alias("size"), F.first("text").alias("text"))
-    compared = stored("texts", compared)
+    compared = stored("texts", compared.withColumn("bits", _bitmaps(shingle_words)("text")))
 
     # Shingles that no other of these texts has can't be common to a pair, which bounds its similarity.
     common = shared_rows(compared.select("node", "text").mapInArrow(_shingle_rows(shingle_words), "shingle long, node long"))
@@ -264,6 +285,8 @@ def near_duplicate_groups(
     bounded = compared.select("node", "size").join(common, "node").where(f"100 * common >= {percent} * size")
     rows = stored("rows", shared.join(bounded, "node"))
     possible = f"{100 + percent} * least(a.common, b.common) >= {percent} * (a.size + b.size)"
+    differing = " + ".join(f"bit_count(a.bits[{i}] ^ b.bits[{i}])" for i in range(BITMAP_WORDS))
+    close = f"{100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)"
 
     def linked(pairs: DataFrame) -> DataFrame:
         left = compared.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
@@ -285,7 +308,8 @@ def near_duplicate_groups(
     placed = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ends = placed.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("size").alias("least"))
     left = placed.join(ends.where("low <> high"), "signature").where(f"{100 + percent} * common >= {percent} * (size + least)")
-    pairs = paired(left.where("root <> low"), left, "a.root <> b.root").join(stars, ["a", "b"], "left_anti")
+    left = left.join(compared.select("node", "bits"), "node")
+    pairs = paired(left.where("root <> low"), left, f"a.root <> b.root and {close}").join(stars, ["a", "b"], "left_anti")
     more = stored("more_links", linked(pairs))
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))

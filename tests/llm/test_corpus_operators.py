@@ -15,7 +15,7 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import benchmark_matches, remove_contaminated
 from ledgerlens.llm.html_extraction import main_text
 from ledgerlens.llm.language_id import fit_language_model, language_of
-from ledgerlens.llm.ngram_join import near_duplicate_groups
+from ledgerlens.llm.ngram_join import near_duplicate_groups, set_bitmaps
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.source_mixing import mix_sources, mixing_plan, split_quotas, target_sizes
@@ -149,6 +149,31 @@ def test_near_duplicates(docs, empty, tmp_path):
     assert near_duplicate_groups(empty, f"{tmp_path}/none").count() == 0
 
 
+def test_near_duplicates_around_the_threshold(spark, tmp_path):
+    random, base = np.random.default_rng(5), prose(4, 100).split()
+    texts = [" ".join(np.delete(base, random.integers(0, 100, n % 7))) for n in range(150)]
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    least = list(range(len(sets)))
+    for _ in sets:
+        linked = [min(least[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b)) for a in sets]
+        if linked == least:
+            break
+        least = linked
+    groups = near_duplicate_groups(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), f"{tmp_path}/near")
+    assert 1 < len(set(least)) < len(sets)
+    assert [row["component_id"] for row in groups.orderBy("doc_id").collect()] == least
+
+
+def test_bitmaps_differ_in_no_more_bits_than_their_sets():
+    random = np.random.default_rng(6)
+    sets = [set(random.integers(0, 400, size).tolist()) for size in (0, 1, 50, 300, 300)]
+    text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    bitmaps = set_bitmaps(text, np.array([x for s in sets for x in s], dtype=np.uint64), len(sets))
+    for a, first in zip(sets, bitmaps):
+        for b, second in zip(sets, bitmaps):
+            assert np.bitwise_count((first ^ second).view(np.uint64)).sum() <= len(a ^ b)
+
+
 def test_components_of_a_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (7, 7), (None, 3)]
     found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
