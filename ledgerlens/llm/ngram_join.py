@@ -40,8 +40,8 @@ REPORTED_TIMES = 3
 # Rare shingles that a set and its partner must share if either has that many beyond what may be missing.
 SHARED_RARE = 8
 FREQUENT_SHINGLES = 1 << 18
-# 64-bit words of a set's bitmap.
-BITMAP_WORDS = 8
+# 64-bit words of a bitmap. It can part sets of up to about 110 shingles a word; longer ones are compared in full.
+BITMAP_WORDS = 16
 NODE_SCHEMA = "doc long, text_key long, node long, n_shingles long, shingle long, times long"
 
 
