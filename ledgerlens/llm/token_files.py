@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
-SLICE_DOCUMENTS = 1024
+SLICE_DOCUMENTS = 256
 CACHED_PIECES = 3 << 17
 BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids long, doc_ids array<long>, doc_ends array<long>, bits int, packed binary"
