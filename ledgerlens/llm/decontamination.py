@@ -1,24 +1,26 @@
 """Benchmark passages in training texts, found with suffix arrays.
 
-Each batch of training texts is a shard with a suffix array of its words. Every suffix of every
-benchmark item is looked up in it by binary search, which gives the longest verbatim match and all
-places where a window of the item occurs. Words that no item uses can't be in a match, so the array
-leaves out all stretches without a long enough run of the items' words.
+Each batch of training texts is a shard with a suffix array of its words. Every window of a benchmark
+item that the shard may hold is looked up in it by binary search, which gives the longest verbatim
+match and all places where the window occurs. The array has only stretches of words that items use and
+in which a window may begin. A large benchmark is matched in blocks, and what they find in a text is
+merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text_arrays import NOT_ALPHANUMERIC, TextRun, text_runs
+from ledgerlens.llm.text_arrays import NOT_ALPHANUMERIC, TextRun, text_runs, window_hashes
 
 WINDOW_WORDS = 10
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 MATCH_TYPE = "struct<n_words: long, n_hit: long, longest: long, items: array<long>>"
 
 
@@ -45,7 +47,7 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
 
 
 class BenchmarkIndex:
-    """A block of benchmark items as numbered words, with their windows and suffixes."""
+    """A block of benchmark items as numbered words, with their distinct windows and who has them."""
 
     def __init__(self, items: list[tuple[int, str]], window: int):
         texts = pa.array([text for _, text in items], pa.large_string())
@@ -56,23 +58,60 @@ class BenchmarkIndex:
             for i in range(len(run))
         ]
         hashed = [(item, words) for item, words in hashed if len(words)]
-        self.vocabulary = np.unique(np.concatenate([w for _, w in hashed])) if hashed else np.zeros(0, np.uint64)
-        numbered = [(item, np.searchsorted(self.vocabulary, words) + 1) for item, words in hashed]
         # All items in one array; a 0 ends each, so that no match runs on.
-        self.words = np.concatenate([np.append(words, 0) for _, words in numbered]) if hashed else np.zeros(1, np.int64)
-        self.longest = max((len(words) for _, words in numbered), default=0)
-        self.shortest = min((min(len(words), window) for _, words in numbered), default=window)
-        windows: dict[bytes, tuple[int, int, set[int]]] = {}
-        at = 0
-        for item, words in numbered:
-            size = min(window, len(words))
-            for start in range(len(words) - size + 1):
-                key = words[start : start + size].tobytes()
-                windows.setdefault(key, (at + start, size, set()))[2].add(item)
-            at += len(words) + 1
-        self.starts = np.array([start for start, _, _ in windows.values()], dtype=np.int64)
-        self.sizes = np.array([size for _, size, _ in windows.values()], dtype=np.int64)
-        self.items = [items for _, _, items in windows.values()]
+        hashes = np.concatenate([np.append(words, np.uint64(0)) for _, words in hashed]) if hashed else np.zeros(1, np.uint64)
+        lengths = np.array([len(words) for _, words in hashed], dtype=np.int64)
+        ends = np.cumsum(lengths + 1) - 1
+        inside = np.ones(len(hashes), dtype=bool)
+        inside[ends if hashed else 0] = False
+        self.vocabulary = np.unique(hashes[inside])
+        self.words = np.where(inside, np.searchsorted(self.vocabulary, hashes) + 1, 0)
+        self.longest = int(lengths.max(initial=0))
+        # A window's length by its first word; 0 where none begins.
+        size = np.zeros(len(hashes), dtype=np.int64)
+        if hashed:
+            own = np.repeat(np.minimum(lengths, window), lengths + 1)
+            size = np.where(np.arange(len(hashes)) + own <= np.repeat(ends, lengths + 1), own, 0)
+        # In the order of the suffixes, equal windows are neighbours.
+        order = suffix_array(self.words, window)
+        order = order[size[order] > 0]
+        same = size[order[1:]] == size[order[:-1]]
+        same &= self.common_length(self.words, order[1:], order[:-1], size[order[1:]]) == size[order[1:]]
+        first = np.flatnonzero(np.append(True, ~same)[: len(order)])
+        self.starts = np.minimum.reduceat(order, first) if len(first) else order
+        self.sizes = size[self.starts]
+        # The items of window i are owners[owned[i]:owned[i + 1]].
+        owner = np.repeat(np.array([item for item, _ in hashed], dtype=np.int64), lengths + 1)
+        of_window = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
+        pairs = np.lexsort((owner[order], of_window)) if len(order) else order
+        of_window, owner = of_window[pairs], owner[order][pairs] if len(order) else order
+        new = np.append(True, (of_window[1:] != of_window[:-1]) | (owner[1:] != owner[:-1]))[: len(owner)]
+        self.owners = owner[new]
+        self.owned = np.searchsorted(of_window[new], np.arange(len(first) + 1))
+        # Windows by hash, to tell quickly which of them a text can have.
+        keys = np.zeros(len(self.starts), dtype=np.uint64)
+        for length in np.unique(self.sizes):
+            some = np.flatnonzero(self.sizes == length)
+            keys[some] = window_hashes(hashes, self.starts[some], int(length)) + np.uint64(length)
+        self.by_key = np.argsort(keys, kind="stable")
+        self.keys = keys[self.by_key]
+        # Flags by the last bits of a key: most words of a text are ruled out without a search.
+        self.flags = np.zeros(1 << (4 * len(keys)).bit_length(), dtype=bool)
+        self.flags[keys & np.uint64(len(self.flags) - 1)] = True
+
+    def candidates(self, run: TextRun, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words of the texts at which a window may begin, and the windows that may occur, by their hashes."""
+        places, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for length in np.unique(self.sizes).tolist():
+            at = run.windows(length)
+            keys = window_hashes(hashes, at, length) + np.uint64(length)
+            flagged = self.flags[keys & np.uint64(len(self.flags) - 1)]
+            at, keys = at[flagged], keys[flagged]
+            low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, side="right")
+            places.append(at[high > low])
+            for step in range(int((high - low).max(initial=0))):
+                windows.append(self.by_key[(low + step)[high - low > step]])
+        return np.unique(np.concatenate(places)), np.unique(np.concatenate(windows))
 
     def common_length(self, shard: np.ndarray, at: np.ndarray, start: np.ndarray, most: np.ndarray) -> np.ndarray:
         """Words that the shard from ``at`` on and the items from ``start`` on have in common."""
@@ -85,13 +124,13 @@ class BenchmarkIndex:
             length[active] += 1
         return length
 
-    def bound(self, shard: np.ndarray, order: np.ndarray, after: bool) -> np.ndarray:
-        """Binary search of every window: its first place in the suffix array, or the one after its last."""
-        low = np.zeros(len(self.starts), dtype=np.int64)
-        high = np.full(len(self.starts), len(order), dtype=np.int64)
+    def bound(self, shard: np.ndarray, order: np.ndarray, windows: np.ndarray, after: bool) -> np.ndarray:
+        """Binary search of windows: the first place of each in the suffix array, or the one after its last."""
+        low = np.zeros(len(windows), dtype=np.int64)
+        high = np.full(len(windows), len(order), dtype=np.int64)
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
-            at, start, size = order[middle], self.starts[open_], self.sizes[open_]
+            at, start, size = order[middle], self.starts[windows[open_]], self.sizes[windows[open_]]
             length = self.common_length(shard, at, start, size)
             theirs = np.where(at + length < len(shard), shard[np.minimum(at + length, len(shard) - 1)], -1)
             ours = self.words[start + np.minimum(length, size - 1)]
@@ -101,85 +140,128 @@ class BenchmarkIndex:
         return low
 
 
-def _search(run: TextRun, index: BenchmarkIndex) -> list[dict]:
-    """The match of every text of one shard."""
+def _search(run: TextRun, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the texts of one shard have of one block: rows of (first word, word after the last) of every
+    hit, of (text, item), and each text's longest match. Words count from the shard's first."""
     counts = run.word_counts()
-    out = [{"n_words": int(n), "n_hit": 0, "longest": 0, "items": []} for n in counts]
+    longest = np.zeros(len(run), dtype=np.int64)
+    nothing = np.zeros((0, 2), dtype=np.int64), np.zeros((0, 2), dtype=np.int64), longest
     if not len(index.starts) or not len(run.starts):
-        return out
+        return nothing
     hashes = run.word_hashes(fold_case=True)
+    places, windows = index.candidates(run, hashes)
+    if not len(places):
+        return nothing
     number = np.searchsorted(index.vocabulary, hashes)
     number = np.where(index.vocabulary[np.minimum(number, len(index.vocabulary) - 1)] == hashes, number + 1, 0)
-    # Runs of known words within one text that are long enough for the shortest window.
+    # Runs of known words within one text in which a window may begin.
     text = np.repeat(np.arange(len(run)), counts)
     breaks = np.flatnonzero((np.diff(text) != 0) | (number[1:] == 0) | (number[:-1] == 0)) + 1
     begins, ends = np.append(0, breaks), np.append(breaks, len(number))
-    keep = (number[begins] > 0) & (ends - begins >= index.shortest)
+    keep = (number[begins] > 0) & (np.searchsorted(places, ends) > np.searchsorted(places, begins))
     begins, ends = begins[keep], ends[keep]
     if not len(begins):
-        return out
+        return nothing
     # The shard: those runs one after the other, a 0 after each; place gives back the word in the texts.
     lengths = ends - begins + 1
     place = np.arange(lengths.sum()) + np.repeat(begins - np.append(0, np.cumsum(lengths)[:-1]), lengths)
     shard = np.where(place < np.repeat(ends, lengths), number[np.minimum(place, len(number) - 1)], 0)
     order = suffix_array(shard, max(index.longest, 1))
-    low, high = index.bound(shard, order, False), index.bound(shard, order, True)
-    found = np.flatnonzero(high > low)
-    times = (high - low)[found]
-    window = np.repeat(found, times)
-    at = order[np.arange(times.sum()) + np.repeat(low[found] - np.append(0, np.cumsum(times)[:-1]), times)] if len(found) else window
-    if not len(at):
-        return out
-    hit = np.zeros(len(number) + 1, dtype=np.int64)
-    np.add.at(hit, place[at], 1)
-    np.add.at(hit, place[at] + index.sizes[window], -1)
-    covered = np.append(0, np.cumsum(np.cumsum(hit)[:-1] > 0))
-    n_hit = covered[run.first[1:]] - covered[run.first[:-1]]
-    longest = np.zeros(len(run), dtype=np.int64)
+    low, high = index.bound(shard, order, windows, False), index.bound(shard, order, windows, True)
+    times = high - low
+    if not times.sum():
+        return nothing
+    window = np.repeat(windows, times)
+    at = order[np.arange(times.sum()) + np.repeat(low - np.append(0, np.cumsum(times)[:-1]), times)]
     owner = text[place[at]]
     reach = index.common_length(shard, at, index.starts[window], np.full(len(at), index.longest))
     np.maximum.at(longest, owner, reach)
-    for pair in np.unique(np.stack([owner, window]), axis=1).T:
-        out[pair[0]]["items"].append(pair[1])
-    for i in np.unique(owner):
-        items = set().union(*(index.items[w] for w in out[i]["items"]))
-        out[i] |= {"n_hit": int(n_hit[i]), "longest": int(longest[i]), "items": sorted(items)}
-    return out
+    spans = np.stack([place[at], place[at] + index.sizes[window]], axis=1)
+    pairs = np.unique(np.stack([owner, window], axis=1), axis=0)
+    items = [(i, item) for i, w in pairs.tolist() for item in index.owners[index.owned[w] : index.owned[w + 1]].tolist()]
+    return spans, np.unique(np.array(items, dtype=np.int64).reshape(-1, 2), axis=0), longest
+
+
+def covered_words(spans: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Words of every text inside at least one span; text i has the words from first[i] to first[i + 1]."""
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reached = np.append(0, np.maximum.accumulate(spans[:, 1]))[: len(spans)]
+    new = np.maximum(0, spans[:, 1] - np.maximum(spans[:, 0], reached))
+    text = np.searchsorted(first, spans[:, 0], side="right") - 1
+    return np.bincount(text, weights=new, minlength=len(first) - 1).astype(np.int64)
+
+
+def match_texts(texts: pa.Array, blocks: Iterable[BenchmarkIndex]) -> pa.Array:
+    """The match of every text with the items of all blocks, of which one at a time is held."""
+    counts = [run.word_counts() for _, run in text_runs(texts, NOT_ALPHANUMERIC)]
+    first = np.append(0, np.cumsum(np.concatenate(counts))) if counts else np.zeros(1, np.int64)
+    spans, pairs = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+    longest = np.zeros(len(texts), dtype=np.int64)
+    for index in blocks:
+        for row, run in text_runs(texts, NOT_ALPHANUMERIC):
+            hits, items, reach = _search(run, index)
+            spans.append(hits + first[row])
+            pairs.append(items + [row, 0])
+            longest[row : row + len(run)] = np.maximum(longest[row : row + len(run)], reach)
+    found = np.unique(np.concatenate(pairs), axis=0)
+    offsets = np.searchsorted(found[:, 0], np.arange(len(texts) + 1))
+    items = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found[:, 1]))
+    columns = [pa.array(np.diff(first)), pa.array(covered_words(np.concatenate(spans), first)), pa.array(longest), items]
+    return pa.StructArray.from_arrays(columns, names=["n_words", "n_hit", "longest", "items"])
+
+
+def item_blocks(items: Iterable[tuple[int, str]], most_bytes: int) -> Iterator[list[tuple[int, str]]]:
+    """The items in blocks of at most so many bytes of text; a longer item is a block by itself."""
+    block, size = [], 0
+    for item, text in items:
+        length = len(text.encode())
+        if block and size + length > most_bytes:
+            yield block
+            block, size = [], 0
+        block.append((item, text))
+        size += length
+    if block:
+        yield block
+
+
+def _read(block: Broadcast) -> BenchmarkIndex:
+    """A block read anew from the worker's disk; ``value`` would keep every block in memory."""
+    path = getattr(block, "_path", None)
+    return block.load_from_path(path) if path else block.value
 
 
-def _matcher(items: list[tuple[int, str]], window: int):
+def _matcher(blocks: list[Broadcast]):
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = BenchmarkIndex(items, window)
-        kind = pa.struct(
-            [("n_words", pa.int64()), ("n_hit", pa.int64()), ("longest", pa.int64()), ("items", pa.list_(pa.int64()))]
-        )
         for texts in batches:
-            yield pa.array([row for _, run in text_runs(texts, NOT_ALPHANUMERIC) for row in _search(run, index)], kind)
+            yield match_texts(texts, (block.value for block in blocks) if len(blocks) == 1 else map(_read, blocks))
 
     return F.arrow_udf(match, MATCH_TYPE).asNondeterministic()
 
 
 def benchmark_matches(
-    benchmark: DataFrame, window: int = WINDOW_WORDS, id_column: str = "item_id", text_column: str = "text"
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    id_column: str = "item_id",
+    text_column: str = "text",
+    block_bytes: int = BLOCK_BYTES,
 ) -> Callable[[Column], Column]:
     """A function from a text column to its match with the benchmark items.
 
     The match has ``n_words``, ``n_hit`` (words inside a window of an item), ``longest`` (words of the
-    longest verbatim match that begins with a window, in the first item that has the window) and ``items`` (distinct ids of the items found).
+    longest verbatim match that begins with a window, in the first item of a block that has the window)
+    and ``items`` (distinct ids of the items found).
     Words are runs of ASCII digits and letters and of non-ASCII characters; A-Z reads as a-z. A window
     is ``window`` consecutive words of an item, or the whole item if it has fewer. Null and empty texts
     have no words and no hits; items without words or id are never found.
 
-    The items are sent to every task. A benchmark over 16 MB raises an error: split it and match the
-    parts one after the other.
+    The items are sent to every executor in blocks of ``block_bytes`` of text. The driver and each task
+    hold one block at a time, so the benchmark may have any size; a text's match covers all blocks.
     """
     items = benchmark.select(F.col(id_column).cast("long"), F.col(text_column)).where(
         F.col(id_column).isNotNull() & F.col(text_column).isNotNull()
     )
-    size = items.agg(F.coalesce(F.sum(F.octet_length(text_column)), F.lit(0))).first()[0]
-    if size > BLOCK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; match it in parts of {BLOCK_BYTES} at most")
-    return _matcher([tuple(row) for row in items.collect()], window)
+    context = benchmark.sparkSession.sparkContext
+    return _matcher([context.broadcast(BenchmarkIndex(block, window)) for block in item_blocks(items.toLocalIterator(), block_bytes)])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, text_column: str = "text") -> DataFrame:

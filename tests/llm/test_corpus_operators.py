@@ -115,6 +115,22 @@ def test_benchmark_passages(docs, empty):
     assert remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_benchmark_in_blocks(docs):
+    words = prose(1, 300).split()
+    items = [(i, " ".join(words[start : start + 15])) for i, start in enumerate([0, 10, 100, 200, 205])]
+    spark = docs.sparkSession
+    small = spark.createDataFrame(items, "item_id long, text string")
+    others = "concat_ws(' ', transform(sequence(1, 150), i -> concat('other', id * 1000 + i)))"
+    benchmark = spark.range(100, 10100, 1, 4).selectExpr("id as item_id", f"{others} as text").union(small)
+    assert benchmark.agg(F.sum(F.octet_length("text"))).first()[0] > 16 << 20
+    found = [
+        {r.doc_id: r.m for r in docs.select("doc_id", match("text").alias("m")).collect()}
+        for match in (benchmark_matches(small), benchmark_matches(small, block_bytes=100), benchmark_matches(benchmark))
+    ]
+    assert found[0] == found[1] == found[2]
+    assert (found[0][15].n_hit, found[0][15].items) == (25 + 15 + 20, [0, 1, 2, 3, 4])
+
+
 def test_repeated_windows(docs, empty, tmp_path):
     seen, expected = set(), {}
     for doc_id, text, *_ in sorted({r[:2] for r in corpus()}, key=lambda r: r[0]):
