@@ -28,9 +28,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicate_groups(docs, run_folder(spark, "pipeline-duplicates"))
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, whatever the ids of its members.
+
+    Ids may be missing or shared, so every row gets a key of its own. The keys are stored: computed
+    twice, they could fall on other rows.
+    """
+    work = run_folder(spark, "pipeline-duplicates")
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*columns).alias("doc")).write.parquet(f"{work}/keyed")
+    keyed = spark.read.parquet(f"{work}/keyed")
+    texts = keyed.select("key", F.col("doc.text").alias("text"))
+    groups = near_duplicate_groups(texts, f"{work}/groups", id_column="key")
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return keyed.join(first, "key", "left_semi").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

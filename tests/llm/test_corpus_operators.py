@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from ledgerlens.llm import token_files
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import benchmark_matches, remove_contaminated
@@ -165,6 +166,16 @@ def test_near_duplicates(docs, empty, tmp_path):
     assert near_duplicate_groups(empty, f"{tmp_path}/none").count() == 0
 
 
+def test_one_of_each_group_is_kept_whatever_the_ids(spark):
+    texts = {name: prose(seed, 100) for seed, name in enumerate(["repeated", "no id", "shared", "clean"], 50)}
+    rows = [(1, texts["repeated"]), (1, texts["repeated"]), (None, texts["no id"]), (2, texts["no id"]), (3, texts["no id"] + " end"),
+            (4, texts["shared"]), (5, texts["shared"] + " end"), (5, texts["clean"]), (6, None), (6, None)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "")
+    assert kept.columns == ["doc_id", "text"]
+    found = [(r.text or "none").removesuffix(" end") for r in kept.collect()]
+    assert sorted(found) == sorted([*texts.values(), "none", "none"])
+
+
 def test_near_duplicates_around_the_threshold(spark, tmp_path):
     random, base = np.random.default_rng(5), prose(4, 100).split()
     texts = [" ".join(np.delete(base, random.integers(0, 100, n % 7))) for n in range(150)]
