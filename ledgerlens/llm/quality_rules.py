@@ -2,7 +2,7 @@
 
 Each document gets a vector of transformed statistics. For every language and source, a minimum
 covariance determinant estimate describes the bulk of the vectors: from a start at the medians, the
-three quarters of documents nearest to the current centre give the next centre and covariance, which
+half of the documents nearest to the current centre give the next centre and covariance, which
 never raises the determinant. Documents beyond a Mahalanobis distance from the result are rejected.
 All of it is DataFrame expressions; only a few numbers a document are kept between the steps.
 """
@@ -18,10 +18,11 @@ SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
-BULK_SHARE = 0.75
+# Just over half, so that junk can make up almost half of a group without shaping its estimate.
+BULK_SHARE = 0.51
 STEPS = 3
-# Makes the covariance of the inner 75% of 4-dimensional normal vectors that of all of them.
-CONSISTENCY = 1.486
+# Makes the covariance of the inner 51% of 4-dimensional normal vectors that of all of them.
+CONSISTENCY = 2.077
 # Square of the rejecting distance: 99.99% of 4-dimensional normal vectors lie within.
 LIMIT = 23.5
 # Spread that every statistic is allowed at least, in its transformed unit. Most documents have no

@@ -246,6 +246,14 @@ def test_outlier_is_rejected(spark, tmp_path):
     assert [r.doc_id for r in judge_documents(rows, f"{tmp_path}/work").where("not kept").collect()] == [60]
 
 
+def test_copies_of_an_outlier_are_rejected(spark, tmp_path):
+    # Made-up junk: copies of one text full of marks are a third of the group.
+    junk = " ".join(f"{w}$$$" for w in prose(99, 100).split())
+    rows = [(i, prose(i, 100) if i < 60 else junk, "en", "web") for i in range(90)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), f"{tmp_path}/work")
+    assert sorted(r.doc_id for r in judged.where("not kept").collect()) == list(range(60, 90))
+
+
 def test_language(spark, empty):
     words = {"en": "the house and street with morning light", "de": "das haus und straße mit morgen licht"}
     random = np.random.default_rng(5)
