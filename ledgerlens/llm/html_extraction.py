@@ -4,7 +4,7 @@ The standard library's parser streams a page's tags and texts. Block tags cut th
 with its number of characters and of tags. The ratio of the two is high in running text and low in
 menus; smoothed by a Gaussian over neighbouring lines and cut at the border between its two clusters,
 it marks the content. The article is the innermost container around nearly all of the marked text. All
-its lines are kept, short ones too, except parts that the markup itself names as something else.
+its lines are kept, short ones too, except parts inside it that the markup names as something else.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, holds no article text, container
         self.parents = [-1]
         self.kinds = [""]
+        self.named: set[int] = set()  # containers whose names say that they hold something else
         self.lines: list[tuple[str, int, int, bool]] = []  # text, tags, container, heading
         self.parts: list[str] = []
         self.tags = 0
@@ -61,17 +62,20 @@ class PageLines(HTMLParser):
             self.tags = 0
         self.parts = []
 
-    def names_other(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    def is_other(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in OTHER or tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
-        for name, value in attributes:
-            if name in ("class", "id", "role") and OTHER_NAMES.intersection(x.lower() for x in NAME_PARTS.findall(value or "")):
-                return True
-            if name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "").lower():
-                return True
-        return False
+        return any(
+            name == "hidden" or name == "style" and "display:none" in (value or "").replace(" ", "").lower() for name, value in attributes
+        )
+
+    def names_other(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+        return tag not in ("html", "body", "article", "main") and any(
+            name in ("class", "id", "role") and OTHER_NAMES.intersection(x.lower() for x in NAME_PARTS.findall(value or ""))
+            for name, value in attributes
+        )
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -85,11 +89,14 @@ class PageLines(HTMLParser):
         if tag in VOID or tag not in BLOCKS and tag not in OTHER and not attributes:
             return
         _, other, container = self.open[-1]
+        other, named = other or self.is_other(tag, attributes), self.names_other(tag, attributes)
         if tag in CONTAINERS:
             self.parents.append(container)
             self.kinds.append(tag)
             container = len(self.parents) - 1
-        self.open.append((tag, other or self.names_other(tag, attributes), container))
+            if named:
+                self.named.add(container)
+        self.open.append((tag, other or named and tag not in CONTAINERS, container))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -126,21 +133,19 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return smooth >= (low + high) / 2
 
 
-def main_text(html: str) -> str:
-    """The article's blocks, one a line; white space inside a block is one space."""
-    page = PageLines()
-    page.feed(html)
-    page.close()
-    page.end_line()
-    if not page.lines:
-        return ""
-    sizes = np.array([len(text) for text, _, _, _ in page.lines], dtype=float)
-    tags = np.array([max(1, n) for _, n, _, _ in page.lines], dtype=float)
-    marked = np.where(content_lines(sizes / tags), sizes, 0.0)
+def marked_sizes(lines: list[tuple[str, int, int, bool]]) -> np.ndarray:
+    """Characters of the lines that the ratio of text to tags marks as content, 0 for the others."""
+    sizes = np.array([len(text) for text, _, _, _ in lines], dtype=float)
+    tags = np.array([max(1, n) for _, n, _, _ in lines], dtype=float)
+    return np.where(content_lines(sizes / tags), sizes, 0.0)
+
+
+def article_container(page: PageLines, lines: list[tuple[str, int, int, bool]], share: float = MOST_OF_TEXT) -> int:
+    """The innermost container with at least this share of the content around it."""
     inside = np.zeros(len(page.parents))
-    np.add.at(inside, [container for _, _, container, _ in page.lines], marked)
+    np.add.at(inside, [container for _, _, container, _ in lines], marked_sizes(lines))
     headings = np.zeros(len(page.parents), dtype=int)
-    for _, _, container, heading in page.lines:
+    for _, _, container, heading in lines:
         headings[container] += heading
     children: dict[int, list[int]] = {}
     for container in range(len(page.parents) - 1, 0, -1):
@@ -150,14 +155,62 @@ def main_text(html: str) -> str:
     # A main heading beside the text belongs to it, so the search stops at their common container.
     while page.kinds[article] != "article" and not headings[article]:
         child = max(children.get(article, []), key=inside.__getitem__, default=None)
-        if child is None or inside[child] < MOST_OF_TEXT * inside[article]:
+        if child is None or inside[child] < share * inside[article]:
             break
         article = child
-    within = np.zeros(len(page.parents), dtype=bool)
-    within[article] = True
-    for container in range(article + 1, len(page.parents)):
-        within[container] = within[page.parents[container]]
-    return "\n".join(text for text, _, container, _ in page.lines if within[container])
+    return article
+
+
+def within(page: PageLines, containers: set[int]) -> np.ndarray:
+    """Flags of the given containers and all inside them."""
+    flags = np.zeros(len(page.parents), dtype=bool)
+    for container in range(len(flags)):
+        flags[container] = container in containers or container > 0 and flags[page.parents[container]]
+    return flags
+
+
+def without(lines: list[tuple[str, int, int, bool]], dropped: np.ndarray) -> list[tuple[str, int, int, bool]]:
+    """The lines outside the dropped containers; the tags of a dropped line count for the next one."""
+    kept, before = [], 0
+    for text, tags, container, heading in lines:
+        before += tags
+        if not dropped[container]:
+            kept.append((text, before, container, heading))
+            before = 0
+    return kept
+
+
+def article_lines(page: PageLines) -> list[tuple[str, int, int, bool]]:
+    """The lines outside containers named as something else. A name doesn't count if the container is
+    around the article: layout wrappers are often named after what stands beside the text."""
+    named = within(page, page.named)
+    rest = without(page.lines, named)
+    # An article with a heading or tag of its own outside all of them needs no wrapper.
+    text = any(size and not named[line[2]] and not line[3] for size, line in zip(marked_sizes(page.lines), page.lines))
+    if not page.named or text and any(heading or page.kinds[container] in ("article", "main") for _, _, container, heading in rest):
+        return rest
+    for share in (MOST_OF_TEXT, 0.0):
+        around, container = set(), article_container(page, page.lines, share)
+        while container >= 0:
+            around.add(container)
+            container = page.parents[container]
+        rest = without(page.lines, within(page, page.named - around))
+        if rest:
+            break
+    return rest
+
+
+def main_text(html: str) -> str:
+    """The article's blocks, one a line; white space inside a block is one space."""
+    page = PageLines()
+    page.feed(html)
+    page.close()
+    page.end_line()
+    lines = article_lines(page) if page.lines else []
+    if not lines:
+        return ""
+    inside = within(page, {article_container(page, lines)})
+    return "\n".join(text for text, _, container, _ in lines if inside[container])
 
 
 def extract_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

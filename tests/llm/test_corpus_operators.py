@@ -291,3 +291,15 @@ def test_main_text():
     assert main_text(page) == f"Headline\n{paragraph}\nShort. Next\nPoint"
     assert main_text("") == main_text("<p></p>") == main_text("<script>x</script>") == ""
     assert main_text("plain <b>words") == "plain words"
+
+
+@pytest.mark.parametrize("name", ["page has-sidebar", "content no-sidebar"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_main_text_in_a_wrapper_named_after_its_surroundings(name, tag):
+    body = " ".join(["Long running text that fills a paragraph and goes on for quite some time."] * 4)
+    text = f"<{tag}><h1>Head</h1><p>{body}</p><p>{body}</p></{tag}><div class=sidebar><p>Buy</p></div>"
+    comments = f"<div class=comments><p>{body}</p></div>"
+    for page in (f"<div class='{name}'>{text}</div>", f"<div class='{name}'>{text}{comments}</div>", f"<div class='{name}'>{text}</div>{comments}"):
+        assert main_text(f"<html><body><nav>Home</nav>{page}</body></html>") == f"Head\n{body}\n{body}"
+    plain = f"<div id=text><h1>Head</h1><p>{body}</p></div>{comments * 30}"
+    assert main_text(f"<html><body>{plain}</body></html>") == f"Head\n{body}"
