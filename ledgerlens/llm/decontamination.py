@@ -193,12 +193,12 @@ def covered_words(spans: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def match_texts(texts: pa.Array, blocks: Iterable[BenchmarkIndex]) -> pa.Array:
     """The match of every text with the items of all blocks, of which one at a time is held."""
-    counts = [run.word_counts() for _, run in text_runs(texts, NOT_ALPHANUMERIC)]
-    first = np.append(0, np.cumsum(np.concatenate(counts))) if counts else np.zeros(1, np.int64)
+    first = np.zeros(len(texts) + 1, dtype=np.int64)
     spans, pairs = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
     longest = np.zeros(len(texts), dtype=np.int64)
     for index in blocks:
         for row, run in text_runs(texts, NOT_ALPHANUMERIC):
+            first[row + 1 : row + len(run) + 1] = first[row] + run.first[1:]
             hits, items, reach = _search(run, index)
             spans.append(hits + first[row])
             pairs.append(items + [row, 0])
@@ -261,7 +261,8 @@ def benchmark_matches(
         F.col(id_column).isNotNull() & F.col(text_column).isNotNull()
     )
     context = benchmark.sparkSession.sparkContext
-    return _matcher([context.broadcast(BenchmarkIndex(block, window)) for block in item_blocks(items.toLocalIterator(), block_bytes)])
+    blocks = [context.broadcast(BenchmarkIndex(block, window)) for block in item_blocks(items.toLocalIterator(), block_bytes)]
+    return _matcher(blocks or [context.broadcast(BenchmarkIndex([], window))])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, text_column: str = "text") -> DataFrame:
