@@ -13,7 +13,7 @@ from ledgerlens.llm.language_id import fit_language_model, language_of
 from ledgerlens.llm.ngram_join import near_duplicate_groups
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
 from ledgerlens.llm.quality_rules import judge_documents
-from ledgerlens.llm.source_mixing import copies, mixing_plan
+from ledgerlens.llm.source_mixing import write_mixture
 from ledgerlens.llm.substring_dedup import remove_repeated_windows
 from ledgerlens.llm.token_counts import count_tokens
 from ledgerlens.llm.token_files import read_token_checksums, write_token_files
@@ -84,9 +84,7 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the weighted mixture of all sources takes."""
-    sizes, plan = mixing_plan(read_table(spark, folder, "documents"), run_folder(spark, "source-mixture"))
-    placed = sizes.withColumnRenamed("source", "own").join(plan, F.col("own").eqNullSafe(F.col("source")))
-    return placed.select("doc_id", "size", "source_size", "target", (F.size(copies()) * F.col("size")).cast("long").alias("taken"))
+    return write_mixture(read_table(spark, folder, "documents"), run_folder(spark, "source-mixture"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,22 +157,56 @@ def copies(key: str = "key") -> Column:
     )
 
 
-def mix_sources(docs: DataFrame, work_folder: str, **options) -> DataFrame:
-    """The mixture itself: rows of ``docs``, left out or repeated, by shard and shuffled within it.
-
-    Takes the options of :func:`mixing_plan` and returns the columns of ``docs``.
-    """
-    _, plan = mixing_plan(docs, work_folder, **options)
+def _dealt_rows(docs: DataFrame, plan: DataFrame, **options) -> DataFrame:
+    """The mixture as a ``row`` of ``docs`` and its ``shard``, by shard and shuffled within it."""
     names = [options.get(f"{kind}_column", default) for kind, default in (("id", "doc_id"), ("text", "text"))]
     source = options.get("source_column", "source")
     seed = options.get("seed", SEED)
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("own"), document_key(*names, seed).alias("key"))
-    drawn = rows.join(plan, F.col("own").eqNullSafe(F.col("source"))).select("row", "key", "shard_ends", F.explode(copies()).alias("drawn"))
+    # The plan has a row a source; broadcast, it spares the texts a shuffle.
+    drawn = rows.join(F.broadcast(plan), F.col("own").eqNullSafe(F.col("source")))
+    drawn = drawn.select("row", "key", "shard_ends", F.explode(copies()).alias("drawn"))
     shard = F.size(F.filter("shard_ends", lambda end: end <= F.col("drawn")))
     return (
         drawn.select("row", shard.alias("shard"), F.xxhash64("key", "drawn").alias("place"))
         # By range, a shard of any size spreads over as many tasks as it needs and keeps its order.
         .repartitionByRange("shard", "place")
         .sortWithinPartitions("shard", "place")
-        .select("row.*")
+        .select("row", "shard")
+    )
+
+
+def mix_sources(docs: DataFrame, work_folder: str, **options) -> DataFrame:
+    """The mixture itself: rows of ``docs``, left out or repeated, by shard and shuffled within it.
+
+    Takes the options of :func:`mixing_plan` and returns the columns of ``docs``.
+    """
+    _, plan = mixing_plan(docs, work_folder, **options)
+    return _dealt_rows(docs, plan, **options).select("row.*")
+
+
+def write_mixture(docs: DataFrame, work_folder: str, **options) -> DataFrame:
+    """Write the mixture to ``mixture`` in the work folder, and return what it took of every document.
+
+    The files hold a ``row`` of ``docs`` each and lie in a folder a shard. The result has ``doc_id, size,
+    source_size, target, taken`` for each row of ``docs``; ``taken`` counts the words in the files. Takes
+    the options of :func:`mixing_plan`.
+    """
+    sizes, plan = mixing_plan(docs, work_folder, **options)
+    dealt = _dealt_rows(docs, plan, **options)
+    dealt.write.partitionBy("shard").parquet(f"{work_folder}/mixture")
+    written = docs.sparkSession.read.schema(dealt.schema).parquet(f"{work_folder}/mixture").select("row.*")
+
+    key = document_key(options.get("id_column", "doc_id"), options.get("text_column", "text"), options.get("seed", SEED))
+    words = F.coalesce(F.regexp_count(options.get("text_column", "text"), F.lit(WORDS)), F.lit(0)).cast("long")
+    found = written.select(F.col(options.get("source_column", "source")).alias("source"), key.alias("key"), words.alias("words"), F.lit(0).alias("rows"))
+    # Rows equal in source, id and text share what was written of them.
+    shares = (
+        found.union(sizes.select("source", "key", F.lit(0).cast("long"), F.lit(1)))
+        .groupBy(F.col("source").alias("from"), F.col("key").alias("of"))
+        .agg(F.expr("sum(words) div sum(rows)").alias("taken"))
     )
+    placed = sizes.join(shares, (F.col("key") == F.col("of")) & F.col("source").eqNullSafe(F.col("from")))
+    placed = placed.select("doc_id", "size", "taken", F.col("source").alias("own"))
+    placed = placed.join(plan, F.col("own").eqNullSafe(F.col("source")))
+    return placed.select("doc_id", "size", "source_size", "target", "taken")

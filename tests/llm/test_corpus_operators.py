@@ -19,7 +19,7 @@ from ledgerlens.llm.language_id import fit_language_model, language_of
 from ledgerlens.llm.ngram_join import near_duplicate_groups, set_bitmaps
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
 from ledgerlens.llm.quality_rules import judge_documents
-from ledgerlens.llm.source_mixing import mix_sources, mixing_plan, split_quotas, target_sizes
+from ledgerlens.llm.source_mixing import mix_sources, mixing_plan, split_quotas, target_sizes, write_mixture
 from ledgerlens.llm.substring_dedup import remove_repeated_windows
 from ledgerlens.llm.token_counts import count_tokens
 
@@ -226,6 +226,18 @@ def test_mixture(docs, empty, tmp_path):
     assert mix_sources(empty, f"{tmp_path}/none").count() == 0
 
 
+def test_words_taken_are_those_of_the_written_mixture(docs, empty, tmp_path):
+    found = write_mixture(docs, f"{tmp_path}/work").collect()
+    written = docs.sparkSession.read.parquet(f"{tmp_path}/work/mixture")
+    assert written.select("shard").distinct().count() > 1
+    rows = collections.Counter(map(tuple, written.select("row.*").collect()))
+    assert rows == collections.Counter(map(tuple, mix_sources(docs, f"{tmp_path}/again").collect()))
+    times = collections.Counter(corpus())
+    expected = [(r[0], rows[r] // times[r] * len(WORDS.findall(r[1] or ""))) for r in corpus()]
+    assert sorted((r.doc_id, r.taken) for r in found) == sorted(expected)
+    assert write_mixture(empty, f"{tmp_path}/none").count() == 0
+
+
 def test_quality_rules(docs, empty, tmp_path):
     found = judge_documents(docs, f"{tmp_path}/work").collect()
     assert len(found) == len(corpus())
