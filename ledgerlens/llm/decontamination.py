@@ -21,7 +21,10 @@ from ledgerlens.llm.text_arrays import NOT_ALPHANUMERIC, TextRun, text_runs, win
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
-MATCH_TYPE = "struct<n_words: long, n_hit: long, longest: long, items: array<long>>"
+PASSAGE = pa.struct([("item", pa.int64()), ("start", pa.int64()), ("words", pa.int64())])
+MATCH_TYPE = (
+    "struct<n_words: long, n_hit: long, longest: long, items: array<long>, passages: array<struct<item: long, start: long, words: long>>>"
+)
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -73,13 +76,15 @@ class BenchmarkIndex:
             own = np.repeat(np.minimum(lengths, window), lengths + 1)
             size = np.where(np.arange(len(hashes)) + own <= np.repeat(ends, lengths + 1), own, 0)
         # In the order of the suffixes, equal windows are neighbours.
-        order = suffix_array(self.words, window)
+        order = suffix_array(self.words, max(window, self.longest))
         order = order[size[order] > 0]
         same = size[order[1:]] == size[order[:-1]]
         same &= self.common_length(self.words, order[1:], order[:-1], size[order[1:]]) == size[order[1:]]
         first = np.flatnonzero(np.append(True, ~same)[: len(order)])
         self.starts = np.minimum.reduceat(order, first) if len(first) else order
         self.sizes = size[self.starts]
+        # All places of window i are suffixes[bounds[i]:bounds[i + 1]], in order of how the items go on.
+        self.suffixes, self.bounds = order, np.append(first, len(order))
         # The items of window i are owners[owned[i]:owned[i + 1]].
         owner = np.repeat(np.array([item for item, _ in hashed], dtype=np.int64), lengths + 1)
         of_window = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(order))))
@@ -124,6 +129,25 @@ class BenchmarkIndex:
             length[active] += 1
         return length
 
+    def longest_match(self, shard: np.ndarray, at: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Most words that the shard from ``at`` on and an item from a place of the window on have in common.
+
+        A binary search for the shard's words among the window's places passes both neighbours, and one of
+        them has the longest match.
+        """
+        low, high = self.bounds[windows], self.bounds[windows + 1]
+        best = np.zeros(len(at), dtype=np.int64)
+        while (open_ := np.flatnonzero(low < high)).size:
+            middle = (low[open_] + high[open_]) // 2
+            here, start = at[open_], self.suffixes[middle]
+            length = self.common_length(shard, here, start, np.full(len(here), self.longest))
+            best[open_] = np.maximum(best[open_], length)
+            theirs = np.where(here + length < len(shard), shard[np.minimum(here + length, len(shard) - 1)], 0)
+            right = self.words[start + length] < theirs
+            low[open_[right]] = middle[right] + 1
+            high[open_[~right]] = middle[~right]
+        return best
+
     def bound(self, shard: np.ndarray, order: np.ndarray, windows: np.ndarray, after: bool) -> np.ndarray:
         """Binary search of windows: the first place of each in the suffix array, or the one after its last."""
         low = np.zeros(len(windows), dtype=np.int64)
@@ -140,12 +164,25 @@ class BenchmarkIndex:
         return low
 
 
-def _search(run: TextRun, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the texts of one shard have of one block: rows of (first word, word after the last) of every
-    hit, of (text, item), and each text's longest match. Words count from the shard's first."""
+def join_passages(passages: np.ndarray) -> np.ndarray:
+    """Rows of (first word, word after the last, item), those of one item that overlap made one."""
+    if not len(passages):
+        return passages
+    passages = passages[np.lexsort((passages[:, 0], passages[:, 2]))]
+    # Every item has a stretch of numbers to itself, so that the furthest end so far is its own.
+    shift = np.append(0, np.cumsum(np.diff(passages[:, 2]) != 0)) * int(passages[:, 1].max())
+    reached = np.maximum.accumulate(passages[:, 1] + shift)
+    new = np.flatnonzero(np.append(True, passages[1:, 0] + shift[1:] >= reached[:-1]))
+    ends = reached[np.append(new[1:], len(passages)) - 1] - shift[new]
+    return np.stack([passages[new, 0], ends, passages[new, 2]], axis=1)
+
+
+def _search(run: TextRun, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray]:
+    """What the texts of one shard have of one block: its passages as in :func:`join_passages`, and each
+    text's longest match. Words count from the shard's first."""
     counts = run.word_counts()
     longest = np.zeros(len(run), dtype=np.int64)
-    nothing = np.zeros((0, 2), dtype=np.int64), np.zeros((0, 2), dtype=np.int64), longest
+    nothing = np.zeros((0, 3), dtype=np.int64), longest
     if not len(index.starts) or not len(run.starts):
         return nothing
     hashes = run.word_hashes(fold_case=True)
@@ -173,13 +210,13 @@ def _search(run: TextRun, index: BenchmarkIndex) -> tuple[np.ndarray, np.ndarray
         return nothing
     window = np.repeat(windows, times)
     at = order[np.arange(times.sum()) + np.repeat(low - np.append(0, np.cumsum(times)[:-1]), times)]
-    owner = text[place[at]]
-    reach = index.common_length(shard, at, index.starts[window], np.full(len(at), index.longest))
-    np.maximum.at(longest, owner, reach)
-    spans = np.stack([place[at], place[at] + index.sizes[window]], axis=1)
-    pairs = np.unique(np.stack([owner, window], axis=1), axis=0)
-    items = [(i, item) for i, w in pairs.tolist() for item in index.owners[index.owned[w] : index.owned[w + 1]].tolist()]
-    return spans, np.unique(np.array(items, dtype=np.int64).reshape(-1, 2), axis=0), longest
+    np.maximum.at(longest, text[place[at]], index.longest_match(shard, at, window))
+    # Every hit once for each item that has the window.
+    owners = index.owned[window + 1] - index.owned[window]
+    hit = np.repeat(np.arange(len(at)), owners)
+    item = index.owners[np.arange(len(hit)) + np.repeat(index.owned[window] - np.append(0, np.cumsum(owners)[:-1]), owners)]
+    start = place[at][hit]
+    return join_passages(np.stack([start, start + index.sizes[window][hit], item], axis=1)), longest
 
 
 def covered_words(spans: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -194,20 +231,33 @@ def covered_words(spans: np.ndarray, first: np.ndarray) -> np.ndarray:
 def match_texts(texts: pa.Array, blocks: Iterable[BenchmarkIndex]) -> pa.Array:
     """The match of every text with the items of all blocks, of which one at a time is held."""
     first = np.zeros(len(texts) + 1, dtype=np.int64)
-    spans, pairs = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
+    passages = [np.zeros((0, 3), np.int64)]
     longest = np.zeros(len(texts), dtype=np.int64)
     for index in blocks:
         for row, run in text_runs(texts, NOT_ALPHANUMERIC):
             first[row + 1 : row + len(run) + 1] = first[row] + run.first[1:]
-            hits, items, reach = _search(run, index)
-            spans.append(hits + first[row])
-            pairs.append(items + [row, 0])
+            hits, reach = _search(run, index)
+            passages.append(hits + [first[row], first[row], 0])
             longest[row : row + len(run)] = np.maximum(longest[row : row + len(run)], reach)
-    found = np.unique(np.concatenate(pairs), axis=0)
-    offsets = np.searchsorted(found[:, 0], np.arange(len(texts) + 1))
-    items = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found[:, 1]))
-    columns = [pa.array(np.diff(first)), pa.array(covered_words(np.concatenate(spans), first)), pa.array(longest), items]
-    return pa.StructArray.from_arrays(columns, names=["n_words", "n_hit", "longest", "items"])
+    joined = join_passages(np.concatenate(passages))
+    text = np.searchsorted(first, joined[:, 0], side="right") - 1
+    order = np.argsort(text, kind="stable")
+    joined, text = joined[order], text[order]
+    start, end, item = joined.T
+
+    def by_text(text: np.ndarray, values: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), values)
+
+    pairs = np.unique(np.stack([text, item], axis=1), axis=0)
+    fields = [pa.array(values) for values in (item, start - first[text], end - start)]
+    columns = {
+        "n_words": pa.array(np.diff(first)),
+        "n_hit": pa.array(covered_words(joined[:, :2], first)),
+        "longest": pa.array(longest),
+        "items": by_text(pairs[:, 0], pa.array(pairs[:, 1])),
+        "passages": by_text(text, pa.StructArray.from_arrays(fields, fields=list(PASSAGE))),
+    }
+    return pa.StructArray.from_arrays(list(columns.values()), names=list(columns))
 
 
 def item_blocks(items: Iterable[tuple[int, str]], most_bytes: int) -> Iterator[list[tuple[int, str]]]:
@@ -248,8 +298,9 @@ def benchmark_matches(
     """A function from a text column to its match with the benchmark items.
 
     The match has ``n_words``, ``n_hit`` (words inside a window of an item), ``longest`` (words of the
-    longest verbatim match that begins with a window, in the first item of a block that has the window)
-    and ``items`` (distinct ids of the items found).
+    longest verbatim match that begins with a window), ``items`` (distinct ids of the items found) and
+    ``passages``: for each item, the ``start`` (from 0) and number of ``words`` of every stretch of the
+    text that overlapping windows of the item cover.
     Words are runs of ASCII digits and letters and of non-ASCII characters; A-Z reads as a-z. A window
     is ``window`` consecutive words of an item, or the whole item if it has fewer. Null and empty texts
     have no words and no hits; items without words or id are never found.

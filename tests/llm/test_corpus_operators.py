@@ -116,6 +116,21 @@ def test_benchmark_passages(docs, empty):
     assert remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+@pytest.mark.parametrize("block_bytes", [1, 1 << 20])
+def test_longest_match_among_items_with_one_opening(spark, block_bytes):
+    opening, rest = prose(60, 10), [prose(seed, 50) for seed in range(61, 66)]
+    items = spark.createDataFrame([(i, f"{opening} {text}") for i, text in enumerate(rest)], "item_id long, text string")
+    texts = [(i, f"before it {opening} {text} after") for i, text in enumerate(rest)] + [(5, f"{opening} {opening}"), (6, None)]
+    match = benchmark_matches(items, block_bytes=block_bytes)
+    found = {r.i: r.m for r in spark.createDataFrame(texts, "i int, text string").select("i", match("text").alias("m")).collect()}
+    for i in range(5):
+        assert (found[i].n_hit, found[i].longest, found[i].items) == (60, 60, [0, 1, 2, 3, 4])
+        assert list(map(tuple, found[i].passages)) == [(item, 2, 60 if item == i else 10) for item in range(5)]
+    assert (found[5].n_hit, found[5].longest) == (20, 10)
+    assert list(map(tuple, found[5].passages)) == [(item, start, 10) for item in range(5) for start in (0, 10)]
+    assert found[6].passages == []
+
+
 def test_benchmark_in_blocks(docs):
     words = prose(1, 300).split()
     items = [(i, " ".join(words[start : start + 15])) for i, start in enumerate([0, 10, 100, 200, 205])]
