@@ -22,7 +22,10 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or whose language stays open between several."""
+    """Drop documents whose language can't be told: without letters, in an unknown script or of very few words.
+
+    Texts that mix languages stay, and so do long ones in a language the model has not learned.
+    """
     language = language_of(fit_language_model(docs))(F.col("text"))
     return docs.where(language["score"] >= LEAST_LANGUAGE_SCORE)
 
