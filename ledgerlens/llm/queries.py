@@ -13,6 +13,7 @@ from ledgerlens.llm.decontamination import benchmark_matches
 from ledgerlens.llm.html_extraction import page_text
 from ledgerlens.llm.language_id import fit_language_model, language_of
 from ledgerlens.llm.ngram_join import near_duplicate_groups
+from ledgerlens.llm.phrases import mine_phrases
 from ledgerlens.llm.piece_encoding import decode_ids, encode_texts
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
 from ledgerlens.llm.quality_rules import judge_documents
@@ -128,3 +129,8 @@ def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
         F.arrow_udf(ids_sha256, "string")("ids").alias("ids_sha256"),
         F.sha2(decode_ids(model)("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words most typical of each language."""
+    return mine_phrases(read_table(spark, folder, "documents"), run_folder(spark, "phrases"))
