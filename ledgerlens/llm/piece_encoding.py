@@ -210,6 +210,8 @@ def decode_ids(model_path: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = shared_encoder(model).processor
         for ids in batches:
-            yield pa.array([None if row is None else processor.decode(row) if row else "" for row in ids.to_pylist()], pa.string())
+            # One row's ids at a time become Python numbers, which take nine times the space.
+            rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in ids)
+            yield pa.array([None if row is None else processor.decode(row) if row else "" for row in rows], pa.string())
 
     return F.arrow_udf(decode, "string")
