@@ -1,6 +1,6 @@
 """Phrases whose words stand together far more often than their own frequency explains.
 
-Word pairs are counted task by task over a few million words at a time. The words of such a stretch are
+Word pairs are counted task by task over about a million words at a time. The words of such a stretch are
 numbered by frequency, so common pairs crowd into few tiles of the pair table. Crowded tiles are counted
 with one addressed array each, all other pairs by sorting. Pairs that are frequent in the whole corpus are
 then numbered the same way and paired with the word after them, which counts phrases of three words.
@@ -25,7 +25,7 @@ BREAKS = b".,;:!?\n\v\f\r"
 WORD_PATTERN = r"[^.,;:!?\x0A-\x0D\x20\x09]+"
 SEPARATORS = byte_set(BREAKS + b" \t")
 BREAKS_PIECE = byte_set(BREAKS)
-STRETCH_WORDS = 1 << 22
+STRETCH_WORDS = 1 << 20
 TILE_BITS = 10
 FILTER_BITS = 26
 SALTS = 64
