@@ -15,7 +15,7 @@ from ledgerlens.llm.language_id import fit_language_model, language_of
 from ledgerlens.llm.ngram_join import near_duplicate_groups
 from ledgerlens.llm.phrases import mine_phrases
 from ledgerlens.llm.piece_encoding import decode_ids, encode_texts
-from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
+from ledgerlens.llm.quality_classifier import TRAINING_DOCUMENTS, fit_quality_model, quality_of
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.source_mixing import write_mixture
 from ledgerlens.llm.substring_dedup import remove_repeated_windows
@@ -109,7 +109,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by a model that has not seen the held-out third of the labels."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~in_fold(3, 1)).select("doc_id", "quality")
-    model = fit_quality_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    # The model uses no more documents than TRAINING_DOCUMENTS; twice as many leave room for those it passes over.
+    picked = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * TRAINING_DOCUMENTS)
+    model = fit_quality_model(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
     scored = docs.select("doc_id", in_fold(3, 1).alias("held_out"), quality_of(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
