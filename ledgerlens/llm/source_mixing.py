@@ -194,7 +194,7 @@ def write_mixture(docs: DataFrame, work_folder: str, **options) -> DataFrame:
     """
     sizes, plan = mixing_plan(docs, work_folder, **options)
     dealt = _dealt_rows(docs, plan, **options)
-    dealt.write.partitionBy("shard").parquet(f"{work_folder}/mixture")
+    dealt.write.partitionBy("shard").option("compression", "zstd").parquet(f"{work_folder}/mixture")
     written = docs.sparkSession.read.schema(dealt.schema).parquet(f"{work_folder}/mixture").select("row.*")
 
     key = document_key(options.get("id_column", "doc_id"), options.get("text_column", "text"), options.get("seed", SEED))
