@@ -25,17 +25,23 @@ BLOCKS = frozenset(
 )
 # Blocks that hold other blocks and may be the article.
 CONTAINERS = frozenset("article blockquote body center details div main section table tbody td tr".split())
+# Containers inside a page; text of their own lies beside other parts of the same article.
+PARTS = CONTAINERS - {"body"}
 # Elements that never hold article text.
 OTHER = frozenset(
     "aside audio button canvas dialog fieldset footer form head iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
-# Words in a class, id or role that name something other than the article.
+# Words in a class, id or role that name something other than the article, if all others only say where or how.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments cookie cookies consent "
     "disclaimer footer menu modal nav navbar navigation newsletter notice notification pagination popup promo related "
     "replies reply respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+PLAIN_NAMES = frozenset(
+    "area bar block bottom box container footer group header inner left links list main outer panel posts right section side "
+    "site top wrap wrapper".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SMOOTHING = 1.0
@@ -48,6 +54,7 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, holds no article text, container
+        self.depths: dict[str, list[int]] = {}  # where each tag is open, and under "" where any block is
         self.parents = [-1]
         self.kinds = [""]
         self.named: set[int] = set()  # containers whose names say that they hold something else
@@ -58,12 +65,12 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2], any(tag == "h1" for tag, _, _ in self.open)))
+            self.lines.append((text, self.tags, self.open[-1][2], bool(self.depths.get("h1"))))
             self.tags = 0
         self.parts = []
 
     def is_other(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in OTHER or tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open):
+        if tag in OTHER or tag == "header" and not self.depths.get("article") and not self.depths.get("main"):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
@@ -73,16 +80,30 @@ class PageLines(HTMLParser):
 
     def names_other(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         return tag not in ("html", "body", "article", "main") and any(
-            name in ("class", "id", "role") and OTHER_NAMES.intersection(x.lower() for x in NAME_PARTS.findall(value or ""))
-            for name, value in attributes
+            name in ("class", "id", "role") and any(map(self.is_other_name, (value or "").split())) for name, value in attributes
         )
 
+    @staticmethod
+    def is_other_name(name: str) -> bool:
+        parts = {part.lower() for part in NAME_PARTS.findall(name)} - PLAIN_NAMES
+        return bool(parts) and parts <= OTHER_NAMES
+
+    def push(self, tag: str, other: bool, container: int) -> None:
+        for kind in (tag, "") if tag in BLOCKS else (tag,):
+            self.depths.setdefault(kind, []).append(len(self.open))
+        self.open.append((tag, other, container))
+
+    def pop(self) -> None:
+        tag, _, _ = self.open.pop()
+        for kind in (tag, "") if tag in BLOCKS else (tag,):
+            self.depths[kind].pop()
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
             # A paragraph or list item whose end tag is left out ends where the next block begins.
             if self.open[-1][0] == "p" or tag == "li" and self.open[-1][0] == "li":
-                self.open.pop()
+                self.pop()
         elif tag == "br":
             self.parts.append(" ")
         self.tags += 1
@@ -96,23 +117,22 @@ class PageLines(HTMLParser):
             container = len(self.parents) - 1
             if named:
                 self.named.add(container)
-        self.open.append((tag, other or named and tag not in CONTAINERS, container))
+        self.push(tag, other or named and tag not in CONTAINERS, container)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
         if tag not in VOID and tag not in BLOCKS and self.open[-1][0] == tag:
-            self.open.pop()
+            self.pop()
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                del self.open[depth:]
-                break
-            if tag not in BLOCKS and self.open[depth][0] in BLOCKS:
-                break
+        depth = (self.depths.get(tag) or [0])[-1]
+        # A block ends what is open inside it; other elements end only within their block.
+        if depth and (tag in BLOCKS or depth > (self.depths.get("") or [0])[-1]):
+            while len(self.open) > depth:
+                self.pop()
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
@@ -144,18 +164,19 @@ def article_container(page: PageLines, lines: list[tuple[str, int, int, bool]],
     """The innermost container with at least this share of the content around it."""
     inside = np.zeros(len(page.parents))
     np.add.at(inside, [container for _, _, container, _ in lines], marked_sizes(lines))
-    headings = np.zeros(len(page.parents), dtype=int)
+    headings, own = np.zeros((2, len(page.parents)), dtype=int)
     for _, _, container, heading in lines:
         headings[container] += heading
+        own[container] += 1
     children: dict[int, list[int]] = {}
     for container in range(len(page.parents) - 1, 0, -1):
         inside[page.parents[container]] += inside[container]
         children.setdefault(page.parents[container], []).append(container)
     article = 0
-    # A main heading beside the text belongs to it, so the search stops at their common container.
-    while page.kinds[article] != "article" and not headings[article]:
+    # A heading or paragraph beside the text belongs to it, so the search stops at their common container.
+    while page.kinds[article] not in ("article", "main") and not headings[article] and not (own[article] and page.kinds[article] in PARTS):
         child = max(children.get(article, []), key=inside.__getitem__, default=None)
-        if child is None or inside[child] < share * inside[article]:
+        if child is None or inside[child] < share * inside[article] or page.kinds[child] == "section":
             break
         article = child
     return article

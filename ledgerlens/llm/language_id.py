@@ -8,6 +8,7 @@ knows, then to shorter ones.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,10 +20,8 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
-# Bounds of the model: labelled documents a language that it learns from, words and n-grams it keeps.
+# Labelled documents a language that the model learns from, which also bounds the words and n-grams it knows.
 DOCUMENTS_PER_LANGUAGE = 1000
-KEPT_WORDS = 50_000
-KEPT_GRAMS = 50_000
 REMEMBERED_WORDS = 1 << 17
 
 
@@ -87,8 +86,7 @@ def fit_language_model(labelled: DataFrame, text_column: str = "text", lang_colu
     by_lang = F.array(*(F.coalesce(F.try_element_at("by_lang", F.lit(lang)), F.lit(0)) for lang in languages))
     model = LanguageModel(languages, [], [])
     for size in range(LONGEST_GRAM + 1 if languages else 0):
-        kept = totals.where((F.col("size") == size) & (F.col("total") > 1)).orderBy(F.desc("total"), "term")
-        kept = kept.limit(KEPT_GRAMS if size else KEPT_WORDS).select("term", by_lang.alias("times")).toArrow().combine_chunks()
+        kept = totals.where(F.col("size") == size).orderBy("term").select("term", by_lang.alias("times")).toArrow().combine_chunks()
         times = kept.column("times").combine_chunks()
         counts = (times.flatten().to_numpy() + 0.5).reshape(-1, len(languages))
         model.places.append({term: place for place, term in enumerate(kept.column("term").to_pylist())})
@@ -117,20 +115,19 @@ class WordScorer:
         return 0.0
 
     def total(self, words: list[str]) -> np.ndarray:
-        new = set(words).difference(self.places)
-        if len(self.places) + len(new) > len(self.scores):
+        counts = Counter(words)
+        if len(self.places) == len(self.scores):
             self.reset()
-            new = set(words).difference(self.places)
         total = np.zeros(len(self.model.languages))
-        for word in new:
+        for word in counts.keys() - self.places.keys():
             score = self.unknown(word)
             if len(self.places) < len(self.scores):
                 self.scores[len(self.places)] = score
                 self.places[word] = len(self.places)
             else:
-                total += words.count(word) * score
-        places = [place for place in map(self.places.get, words) if place is not None]
-        return total + self.scores[places].sum(axis=0)
+                total += counts.pop(word) * score
+        places = list(map(self.places.__getitem__, counts))
+        return total + np.fromiter(counts.values(), dtype=float, count=len(counts)) @ self.scores[places]
 
 
 def language_of(model: LanguageModel):

@@ -2,8 +2,8 @@
 
 The documents of a source are dealt into random blocks by a hash, which is also their order. A source
 gives all its blocks as often as its target holds its size, then blocks in order until the rest of the
-target is met; of the last block, documents are taken in order as long as they fit. So the quotas are
-exact in blocks and the words taken miss the target by less than one document.
+target is met; of the last block, documents are taken in order if that ends nearer to the target. So the
+quotas are exact in blocks and the words taken miss the target by less than one document.
 
 A splitting tree deals the blocks to output shards: the quotas of all sources are split in two halves
 by a multivariate hypergeometric draw, each half again, down to single shards. Every shard thus gets
@@ -121,7 +121,7 @@ def mixing_plan(
             "cut",
             F.expr(
                 """aggregate(docs, named_struct('left', left, 'keys', cast(array() as array<bigint>)),
-                     (state, doc) -> if(doc.size <= state.left,
+                     (state, doc) -> if(doc.size < 2 * state.left,
                        named_struct('left', state.left - doc.size, 'keys', concat(state.keys, array(doc.key))), state),
                      state -> state.keys)"""
             ).alias("chosen"),

@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
@@ -170,6 +170,8 @@ def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
                     parts, size = [], 0
         if parts:
             yield block_row(at, parts)
+        # The worker lives on; what later stages need is memory.
+        encoder.known.clear()
 
     return write
 
@@ -181,8 +183,10 @@ def write_token_files(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    order: list[Column] | None = None,
 ) -> None:
-    """Encode every text, add ``end_id`` and write the ids in ascending order of the document id.
+    """Encode every text, add ``end_id`` and write the ids in ascending order of the document id, or of
+    the columns ``order`` of ``docs``.
 
     ``tokenizer_path`` names a tokenizers JSON file with byte-level pieces that the calling process
     can read. A null text is empty and gives the end id alone. Null ids come first; rows that share an
@@ -193,13 +197,12 @@ def write_token_files(
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     bits = bits_for(Tokenizer.from_str(tokenizer_json).get_vocab_size())
-    ordered = (
-        docs.select(
-            F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
-        )
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+    rows = docs.select(
+        F.col(id_column).cast("long").alias("doc_id"),
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+        F.struct(*(order or [F.col(id_column).cast("long")])).alias("order"),
     )
+    ordered = rows.repartitionByRange("order").sortWithinPartitions("order", "text").select("doc_id", "text")
     blocks = ordered.mapInArrow(_block_writer(tokenizer_json, end_id, bits), BLOCK_SCHEMA)
     blocks.write.mode("errorifexists").parquet(folder)
 

@@ -4,18 +4,20 @@ texts, repeated rows, an empty table and columns whose names clash with the oper
 import collections
 import os
 import re
+import time
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from corpus_pipeline import keep_one_of_each_group
 from ledgerlens.llm import token_files
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import benchmark_matches, remove_contaminated
 from ledgerlens.llm.html_extraction import main_text
-from ledgerlens.llm.language_id import fit_language_model, language_of
+from ledgerlens.llm.language_id import WordScorer, fit_language_model, language_of
 from ledgerlens.llm.ngram_join import near_duplicate_groups, set_bitmaps
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
 from ledgerlens.llm.quality_rules import judge_documents
@@ -330,3 +332,59 @@ def test_main_text_in_a_wrapper_named_after_its_surroundings(name, tag):
         assert main_text(f"<html><body><nav>Home</nav>{page}</body></html>") == f"Head\n{body}\n{body}"
     plain = f"<div id=text><h1>Head</h1><p>{body}</p></div>{comments * 30}"
     assert main_text(f"<html><body>{plain}</body></html>") == f"Head\n{body}"
+
+
+PARAGRAPH = " ".join(["Long running text that fills a paragraph and goes on for quite some time."] * 4)
+PARAGRAPHS = f"<p>{PARAGRAPH}</p>" * 8
+
+
+@pytest.mark.parametrize(
+    "page,expected",
+    [
+        (f"<main><h2>Title</h2><p>Intro</p><div>{PARAGRAPHS}</div><p>Final line</p></main>", "Title Intro * Final line"),
+        (f"<div id=content><h2>Title</h2><p>Intro</p><div>{PARAGRAPHS}</div><p>Final</p></div>", "Title Intro * Final"),
+        (f"<main><section>{PARAGRAPHS}</section><section><p>End</p></section></main>", "* End"),
+        (f"<div class=text><section>{PARAGRAPHS}</section><section><p>End</p></section></div>", "* End"),
+        (f"<article><h2 id=search-methods>A</h2>{PARAGRAPHS}<p class=share-price>B</p><section id=related-work>C</section></article>", "A * B C"),
+        (f"<article>{PARAGRAPHS}<div class=comments-section><p>{PARAGRAPH}</p></div><div class=ad>Buy</div></article>", "*"),
+        (f"<div class=text>{PARAGRAPHS}</div><div class=comment-list><p>{PARAGRAPH}</p></div>", "*"),
+    ],
+)
+def test_main_text_keeps_all_lines_of_the_article(page, expected):
+    found = main_text(f"<html><body><nav><a href=/>Home</a></nav>{page}<footer>Us</footer></body></html>")
+    assert found.replace("\n".join([PARAGRAPH] * 8), "*").replace("\n", " ") == expected
+
+
+@pytest.mark.parametrize("part", ["<div>a", "<b class=x>a", "<p>a</i>"])
+def test_unclosed_tags_take_time_in_proportion(part):
+    began = time.process_time()
+    main_text(part * (2_000_000 // len(part)))
+    assert time.process_time() - began < 60
+
+
+def test_language_of_a_text_with_many_new_words(spark):
+    letters = np.random.default_rng(1).integers(97, 123, (500_000, 9), dtype=np.uint8)
+    text = " ".join(row.tobytes().decode() for row in letters)
+    model = fit_language_model(spark.createDataFrame([("the cat and the dog", "en"), ("der hund und die katze", "de")], "text string, lang string"))
+    began = time.process_time()
+    scorer = WordScorer(model)
+    whole = scorer.total(text.split())
+    assert time.process_time() - began < 60
+    assert np.allclose(whole, sum(WordScorer(model).total(text.split()[i : i + 100_000]) for i in range(0, 500_000, 100_000)))
+
+
+def test_pipeline_packs_the_mixture_in_its_order(spark, tmp_path):
+    rows = [(i, prose(i, 80), ["en", "de"][i % 2], ["a", "b", "c"][i % 3], 1) for i in range(900)]
+    rows += [(900, rows[5][1], "en", "a", 1), (901, rows[3][1] + " " + prose(7777, 12), "en", "a", 1), (902, None, "en", "a", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    items = [(1, " ".join(rows[10][1].split()[20:40]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    ids = [row.doc_id for row in packed]
+    assert {10, 902}.isdisjoint(ids) and len(set(ids)) > 500
+    assert not {5, 900} <= set(ids) and not {3, 901} <= set(ids)
+    assert [row.start for row in packed] == np.cumsum([0, *(row.n_tokens for row in packed)])[:-1].tolist()
+    # Shuffled within shards: neither in the order of the ids nor with copies side by side.
+    rising = sum(a < b for a, b in zip(ids, ids[1:])) / len(ids)
+    assert 0.4 < rising < 0.6 and sum(a == b for a, b in zip(ids, ids[1:])) < 5
+    assert len(ids) > len(set(ids))
