@@ -57,9 +57,14 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token files and return each document's place, length and checksum in them."""
+    """Write the token files and return each document's place, length and checksum in them.
+
+    The mixture lies shard by shard, shuffled, in the files that the stage before wrote. Their names and
+    the rows' places in them give that order.
+    """
     files = run_folder(spark, "pipeline-tokens")
-    write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), files)
+    order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    write_token_files(docs, tokenizer_file("byte_bpe_50k.json"), files, order=order)
     return read_token_checksums(spark, files)
 
 
