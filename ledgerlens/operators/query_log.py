@@ -72,3 +72,48 @@ def stats_lines(stats: DataFrame) -> DataFrame:
     return stats.select(F.posexplode(lines).alias("_pos", "line")).select(
         (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+# Parts of a statement: comment, quoted text or name, number, word, and any other sign by itself.
+STATEMENT_PARTS = (
+    r"--[^\n]*"
+    r"|'[^']*+(?:''[^']*+)*+'"
+    r'|"[^"]*+"'
+    r"|[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?|\.[0-9]+(?:[eE][+-]?[0-9]+)?"
+    r"|[\p{L}_][\p{L}\p{N}_$]*"
+    r"|\S"
+)
+
+
+def statement_shape(query: Column) -> Column:
+    """The parts of a statement that stay when its values change, as one text.
+
+    Comments, white space and letter case are dropped; all numbers read alike, and so do all quoted texts.
+    An INSERT ends at the word VALUES, so its rows don't matter.
+    """
+    parts = F.regexp_extract_all(query, F.lit(STATEMENT_PARTS), F.lit(0))
+    kept = F.transform(
+        F.filter(parts, lambda part: ~part.startswith("--")),
+        lambda part: F.when(part.startswith("'"), "'").when(part.rlike(r"^\.?[0-9]"), "0").otherwise(F.lower(part)),
+    )
+    values = F.array_position(kept, "values").cast("int")
+    is_insert = (F.try_element_at(kept, F.lit(1)) == "insert") & (values > 0)
+    return F.array_join(F.when(is_insert, F.slice(kept, F.lit(1), values)).otherwise(kept), " ")
+
+
+def statement_costs(statements: DataFrame) -> DataFrame:
+    """Runs, times and rows per source and statement shape, with the text of the slowest run. Of equally
+    slow ones it is the smallest text."""
+    slowest = F.min(F.struct(-F.col("execution_time"), F.col("query").alias("query")))
+    return (
+        statements.groupBy(actual_source(F.col("database")).alias("source"), statement_shape(F.col("query")).alias("shape"))
+        .agg(
+            slowest["query"].alias("slowest_query"),
+            F.count(F.lit(1)).alias("runs"),
+            F.sum("execution_time").alias("total_time"),
+            F.avg("execution_time").alias("avg_execution_time"),
+            F.max("execution_time").alias("max_execution_time"),
+            F.sum("rows_returned").alias("total_rows_returned"),
+        )
+        .drop("shape")
+    )

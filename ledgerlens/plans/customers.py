@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import whole_days_between
 from ledgerlens.functions.text import contact_label
-from ledgerlens.operators import purchases, valuation
+from ledgerlens.operators import persons, purchases, valuation
 from ledgerlens.operators.correlation import correlation_matrix
 from ledgerlens.operators.ranking import with_global_position
 from ledgerlens.operators.segments import segment_distribution as _distribution
 from ledgerlens.operators.segments import segment_stats as _stats
 from ledgerlens.operators.segments import segment_summary_lines as _summary_lines
-from ledgerlens.session import require_checkpoint_dir
+from ledgerlens.session import require_checkpoint_dir, run_folder
 from ledgerlens.sources import tables
 
 AS_OF = valuation.DEFAULT_AS_OF
@@ -410,3 +410,26 @@ SELECT customer_id, registration_date, first_order_date, days AS days_to_first_o
        100.0 * count(*) FILTER (days = 0) OVER () / nullif(count(days) OVER (), 0) AS first_day_share_pct
 FROM days
 """
+
+
+def write_account_map(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the map from every account to its person at ``path`` and return it read back."""
+    persons.account_map(tables.customers(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def merged_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase metrics per person: accounts that share an email address count as one."""
+    accounts = write_account_map(spark, data_dir, run_folder(spark, "persons") + "/account_map")
+    return persons.person_profile(tables.orders(spark, data_dir), accounts)
+
+
+MERGED_CUSTOMER_PROFILE_SQL = f"""
+WITH accounts AS (SELECT id, nullif(lower(trim(email, ' ')), '') AS email FROM crm_customers),
+persons AS (SELECT id, email, CASE WHEN email IS NULL THEN id ELSE MIN(id) OVER (PARTITION BY email) END AS person_id FROM accounts),
+sizes AS (SELECT person_id, any_value(email) AS email, COUNT(*) AS accounts FROM persons GROUP BY 1)
+SELECT person_id, s.email, s.accounts, COUNT(*) AS order_count, SUM(amount) AS total_spent,
+       COUNT(*) FILTER (status = 'completed') AS completed_orders, {_SEGMENT_EXPR} AS segment
+FROM shop_orders o JOIN persons p ON o.customer_id = p.id JOIN sizes s USING (person_id)
+GROUP BY person_id, s.email, s.accounts
+"""

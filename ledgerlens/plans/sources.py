@@ -8,8 +8,10 @@ existing data; dropping a table later removes the name, never the data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens import schemas
+from ledgerlens.operators.column_profile import column_profile
 from ledgerlens.sources import lifecycle, tables
 from ledgerlens.sources.connector import (
     DATABASE_FILE,
@@ -157,3 +159,25 @@ def connector_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     conn.execute(ORDERS_BY_MONTH, RELATIONAL)
     conn.execute("SELECT status, COUNT(*) AS order_count, SUM(amount) AS total_amount FROM orders GROUP BY status", RELATIONAL)
     return conn.statistics()
+
+
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank, distinct and most frequent values of every column of both source tables."""
+    stored = {"customers": tables.customers(spark, data_dir), "orders": tables.orders(spark, data_dir)}
+    profiles = [column_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in stored.items()]
+    return profiles[0].unionByName(profiles[1])
+
+
+def _column_sql(stored: str, name: str, column: str, is_text: bool) -> str:
+    blank = f"COUNT(*) FILTER (trim({column}, ' ') = '')" if is_text else "0"
+    return f"""SELECT '{name}' AS table_name, '{column}' AS column_name, COUNT(*) AS row_count,
+       COUNT(*) - COUNT({column}) AS null_count, {blank} AS blank_count, COUNT(DISTINCT {column}) AS distinct_count,
+       coalesce((SELECT MAX(n) FROM (SELECT COUNT(*) AS n FROM {stored} WHERE {column} IS NOT NULL GROUP BY {column})), 0) AS top_count
+FROM {stored}"""
+
+
+SOURCE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _column_sql(stored, name, field.name, field.dataType.typeName() == "string")
+    for stored, name, schema in [("crm_customers", "customers", schemas.CUSTOMERS), ("shop_orders", "orders", schemas.ORDERS)]
+    for field in schema.fields
+)

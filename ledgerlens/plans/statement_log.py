@@ -36,6 +36,11 @@ def query_stats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return ql.query_stats_by(statements, ql.actual_source(F.col("database")).alias("source"))
 
 
+def slow_statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which kinds of statement take the time on each source, their values aside."""
+    return ql.statement_costs(ql.distinct_statements(tables.query_log(spark, data_dir)))
+
+
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without shipped-twice rows, with each statement's actual source."""
     return ql.clean_log(tables.query_log(spark, data_dir))
