@@ -230,10 +230,16 @@ def decide(
         decided = decided.unionByName(prior_rejected.select("batch_id"))
     rows = rows.join(decided.distinct(), "batch_id", "left_anti")
 
-    # Rows appended by earlier runs are table rows now, whatever their batch_id.
+    # What the rules look at, stored once: each later step would otherwise parse the statements again.
+    keys = rows.select("batch_id", "line_no", "id", "_bad_amount", "_bad_time").checkpoint(eager=True)
+
+    # Rows appended by earlier runs are table rows now, whatever their batch_id. The scan of the table skips
+    # all files and row groups outside the range of the new ids, which mostly lie above the stored ones.
     table_ids = existing_ids.select("id").unionByName(prior_accepted.select("id"))
+    lowest, highest = keys.agg(F.min("id"), F.max("id")).first()
+    table_ids = table_ids.where(F.lit(False) if lowest is None else F.col("id").between(lowest, highest))
     # One row per batch; checkpointed so the join against the table's ids runs once.
-    facts = _batch_facts(rows, table_ids).checkpoint(eager=True)
+    facts = _batch_facts(keys, table_ids).checkpoint(eager=True)
     intrinsic_ok = (
         F.col("null_line").isNull()
         & F.col("dup_line").isNull()
@@ -242,13 +248,13 @@ def decide(
         & F.col("time_line").isNull()
     )
     candidates = facts.where(intrinsic_ok).select("batch_id")
-    candidate_pairs = rows.join(candidates, "batch_id", "left_semi").select("id", "batch_id")
+    candidate_pairs = keys.join(candidates, "batch_id", "left_semi").select("id", "batch_id")
     newly_accepted = _settle(candidate_pairs).checkpoint(eager=True)
 
     # Ids held by accepted batches are unique across them, so this is a key lookup per id.
-    holders = rows.join(newly_accepted, "batch_id", "left_semi").select("id", F.col("batch_id").alias("holder"))
+    holders = keys.join(newly_accepted, "batch_id", "left_semi").select("id", F.col("batch_id").alias("holder"))
     taken_earlier = (
-        rows.where(F.col("id").isNotNull())
+        keys.where(F.col("id").isNotNull())
         .join(holders, "id")
         .where(F.col("holder") < F.col("batch_id"))
         .groupBy("batch_id")

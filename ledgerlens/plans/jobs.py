@@ -17,34 +17,23 @@ from ledgerlens.operators.correlation import correlation_matrix
 from ledgerlens.operators.joins import join_sources
 from ledgerlens.operators.ranking import with_global_position
 from ledgerlens.plans.customers import value_profile
-from ledgerlens.plans.loading import load_batches
+from ledgerlens.plans.loading import load_into_source
 from ledgerlens.plans.sources import connect_to_tables
 from ledgerlens.session import run_folder
 from ledgerlens.sources import lifecycle, tables
-from ledgerlens.sources.connector import DATABASE_FILE, RELATIONAL, Connector, attach_view
+from ledgerlens.sources.connector import DATABASE_FILE, RELATIONAL, Connector
 
 SMOKE_COLUMNS = ["id", "customer_id", "amount", "order_date", "status", "name", "email", "created_at"]
 
 
-def loaded_table(base: DataFrame, appended: DataFrame, columns: list[str]) -> DataFrame:
-    """A table as loaded: the rows it had plus the rows the loader appended."""
-    return base.select(*columns).unionByName(appended.select(*columns))
-
-
 def load_tables(spark: SparkSession, data_dir: str, work_dir: str) -> Connector:
     """Create both tables if absent and load the customer and order batches. The returned connector's
     sources show each table as loaded, so every later statement reads old and new rows alike."""
     conn = connect_to_tables(spark, data_dir, f"{work_dir}/sources")
     for table in lifecycle.TABLES:
         lifecycle.create_if_absent(conn, table)
-    loads = [
-        (batches.CUSTOMERS, tables.customers(spark, data_dir), tables.customer_inserts(spark, data_dir)),
-        (batches.ORDERS, tables.orders(spark, data_dir), tables.order_inserts(spark, data_dir)),
-    ]
-    for target, base, inserts in loads:
-        appended = load_batches(spark, inserts, base, target, f"{work_dir}/{target.name}")
-        source = conn.source(lifecycle.TABLES[target.name][0])
-        attach_view(source, target.name, loaded_table(base, appended, ["id", *target.value_columns]))
+    for target in (batches.CUSTOMERS, batches.ORDERS):
+        load_into_source(spark, data_dir, target, f"{work_dir}/{target.name}", conn)
     return conn
 
 
@@ -87,14 +76,12 @@ def write_log(conn: Connector, output_dir: str) -> None:
 def verify_tables(conn: Connector, work_dir: str) -> DataFrame:
     """Scan both sources, write the orders listed with their customer's contacts (joined on the customer
     key) and return the ranked per-customer order summary."""
-    conn.execute("SELECT * FROM customers", DATABASE_FILE)
-    orders = conn.execute("SELECT * FROM orders", RELATIONAL)
+    conn.execute("SELECT * FROM customers", DATABASE_FILE, keep=False)
+    orders = conn.execute("SELECT * FROM orders", RELATIONAL, keep=False)
     summary = conn.track(RELATIONAL, "customer order summary ranked by spend", purchases.ranked_order_summary(orders))
     contacts = stored_customers(conn).select(F.col("id").alias("customer_id"), "name", "email")
     listing = join_sources(orders.select("customer_id", F.col("id").alias("order_id"), "amount"), contacts, "customer_id")
-    conn.track(RELATIONAL, "orders with customer contacts", listing).write.mode("overwrite").parquet(
-        f"{work_dir}/order_listing"
-    )
+    conn.track(RELATIONAL, "orders with customer contacts", listing, f"{work_dir}/order_listing")
     return summary
 
 
@@ -130,9 +117,24 @@ def _append_stamped(df: DataFrame, path: str, stamp: str) -> None:
     df.withColumn("run_stamp", F.lit(stamp)).write.mode("append").partitionBy("run_stamp").parquet(path)
 
 
-def write_analytics(conn: Connector, output_dir: str, as_of: str | dt.datetime) -> DataFrame:
-    """Write the value profile, monthly growth, status summary, segment statistics and distribution and
-    the correlation matrix under one run stamp. Returns the purchase profile they share, computed once."""
+def coupon_list(profile: DataFrame, threshold: float) -> DataFrame:
+    """Customers whose engagement score is above ``threshold``, numbered from the highest."""
+    eligible = valuation.coupon_candidates(valuation.with_engagement(profile), threshold)
+    return with_global_position(
+        eligible.select("customer_id", "name", "email", "engagement_score"),
+        [F.col("engagement_score").desc(), F.col("customer_id").asc()],
+    )
+
+
+def write_analytics(
+    conn: Connector,
+    output_dir: str,
+    as_of: str | dt.datetime,
+    threshold: float = valuation.DEFAULT_COUPON_THRESHOLD,
+) -> tuple[DataFrame, DataFrame]:
+    """Write the value profile, monthly growth, status summary, segment statistics and distribution, the
+    correlation matrix and the coupon list under one run stamp. Returns the purchase profile they share,
+    computed once, and the coupon list."""
     stamp = run_stamp(conn.spark, output_dir)
     orders = stored_orders(conn)
     profile = conn.track(
@@ -141,7 +143,9 @@ def write_analytics(conn: Connector, output_dir: str, as_of: str | dt.datetime)
     monthly = conn.track(RELATIONAL, "monthly revenue trends", revenue.monthly_revenue(orders))
     status = conn.track(RELATIONAL, "order status summary", revenue.status_summary(orders))
     segmented = valuation.with_segment(profile)
+    coupons = coupon_list(profile, threshold)
     outputs = {
+        "coupon_eligibility": coupons,
         "customer_value_profile": value_profile(profile, as_of),
         "monthly_growth": revenue.with_growth(monthly),
         "status_summary": status,
@@ -151,7 +155,7 @@ def write_analytics(conn: Connector, output_dir: str, as_of: str | dt.datetime)
     }
     for name, df in outputs.items():
         _append_stamped(df, f"{output_dir}/{name}", stamp)
-    return profile
+    return profile, coupons
 
 
 def customer_analytics_report_job(
@@ -164,13 +168,9 @@ def customer_analytics_report_job(
     """Write the analytics of the stored tables, log each statement, and return the coupon-eligible
     customers."""
     conn = connect_to_tables(spark, data_dir, f"{output_dir}/sources")
-    profile = write_analytics(conn, output_dir, as_of)
+    _, coupons = write_analytics(conn, output_dir, as_of, threshold)
     write_log(conn, output_dir)
-    eligible = valuation.coupon_candidates(valuation.with_engagement(profile), threshold)
-    return with_global_position(
-        eligible.select("customer_id", "name", "email", "engagement_score"),
-        [F.col("engagement_score").desc(), F.col("customer_id").asc()],
-    )
+    return coupons
 
 
 def customer_analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def load_and_report_job(
     conn = load_tables(spark, data_dir, work_dir)
     smoke_join(conn)
     verify_tables(conn, work_dir)
-    profile = write_analytics(conn, f"{work_dir}/report", as_of)
+    profile, _ = write_analytics(conn, f"{work_dir}/report", as_of)
     write_log(conn, work_dir)
     return value_profile(profile, as_of)
 

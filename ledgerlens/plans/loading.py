@@ -10,6 +10,7 @@ batches again against the same state. One run at a time may load a table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +18,32 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import batches
 from ledgerlens.operators.batches import InsertTarget
+from ledgerlens.plans.sources import connect_to_tables
 from ledgerlens.session import run_folder
-from ledgerlens.sources import tables
+from ledgerlens.sources import lifecycle, tables
+from ledgerlens.sources.connector import Connector
 
 ROWS = "rows"
 REJECTIONS = "rejections"
+PUBLISHED = "run string"
+# Where the rows of each table and its waiting batches are stored.
+STORED = {
+    "customers": (tables.customers, tables.customer_inserts),
+    "orders": (tables.orders, tables.order_inserts),
+}
 
 
 def _published(spark: SparkSession, table_dir: str, part: str) -> DataFrame | None:
     """Rows or rejections of all published runs, or None before the first."""
     root = table_dir.rstrip("/")
     try:
-        runs = [row.run for row in spark.read.parquet(f"{root}/published").collect()]
+        # A folder without files is left by a run that stopped while it published.
+        runs = [row.run for row in spark.read.schema(PUBLISHED).parquet(f"{root}/published").collect()]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return spark.read.parquet(*(f"{root}/runs/{run}/{part}" for run in runs))
+        runs = []
+    return spark.read.parquet(*(f"{root}/runs/{run}/{part}" for run in runs)) if runs else None
 
 
 def load_batches(
@@ -56,7 +66,7 @@ def load_batches(
     root, run = table_dir.rstrip("/"), uuid.uuid4().hex
     decision.accepted_rows.write.parquet(f"{root}/runs/{run}/{ROWS}")
     decision.rejections.write.parquet(f"{root}/runs/{run}/{REJECTIONS}")
-    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").parquet(f"{root}/published")
+    spark.createDataFrame([(run,)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{root}/published")
     return _published(spark, table_dir, ROWS)
 
 
@@ -65,38 +75,41 @@ def rejected_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return _published(spark, table_dir, REJECTIONS)
 
 
-def load_customer_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_into_source(
+    spark: SparkSession, data_dir: str, target: InsertTarget, table_dir: str, connector: Connector
+) -> DataFrame:
+    """Apply the stored batches meant for ``target`` and return the appended rows. From then on the table's
+    source on ``connector`` shows old and new rows alike."""
+    base, inserts = STORED[target.name]
+    appended = load_batches(spark, inserts(spark, data_dir), base(spark, data_dir), target, table_dir)
+    lifecycle.show_loaded(connector, target.name, base(spark, data_dir), appended)
+    return appended
+
+
+def load_customer_batches(spark: SparkSession, data_dir: str, connector: Connector | None = None) -> DataFrame:
     """Validate ``customer_inserts`` batches and append the accepted ones to the customers table;
     returns the appended rows."""
-    return load_batches(
-        spark,
-        tables.customer_inserts(spark, data_dir),
-        tables.customers(spark, data_dir),
-        batches.CUSTOMERS,
-        run_folder(spark, "customers-load"),
-    )
+    connector = connector or connect_to_tables(spark, data_dir)
+    return load_into_source(spark, data_dir, batches.CUSTOMERS, run_folder(spark, "customers-load"), connector)
 
 
-def load_order_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_order_batches(spark: SparkSession, data_dir: str, connector: Connector | None = None) -> DataFrame:
     """Validate ``order_inserts`` batches and append the accepted ones to the orders table;
     returns the appended rows."""
-    return load_batches(
-        spark,
-        tables.order_inserts(spark, data_dir),
-        tables.orders(spark, data_dir),
-        batches.ORDERS,
-        run_folder(spark, "orders-load"),
-    )
+    connector = connector or connect_to_tables(spark, data_dir)
+    return load_into_source(spark, data_dir, batches.ORDERS, run_folder(spark, "orders-load"), connector)
 
 
 def insert_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected customer and order batch with the first rule it broke."""
-    customers = batches.decide(
-        tables.customer_inserts(spark, data_dir), tables.customers(spark, data_dir).select("id"), batches.CUSTOMERS
-    )
-    orders = batches.decide(
-        tables.order_inserts(spark, data_dir), tables.orders(spark, data_dir).select("id"), batches.ORDERS
-    )
+    # Each decision is a chain of short jobs; side by side they fill the cluster better.
+    with ThreadPoolExecutor(2) as pool:
+        customers, orders = pool.map(
+            lambda target: batches.decide(
+                STORED[target.name][1](spark, data_dir), STORED[target.name][0](spark, data_dir).select("id"), target
+            ),
+            (batches.CUSTOMERS, batches.ORDERS),
+        )
     return customers.rejections.unionByName(orders.rejections)
 
 

@@ -100,13 +100,20 @@ def query_log_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleanup_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop customers (database file) and orders (relational) if present, twice; the second run
-    drops nothing and raises nothing. Returns the first run's report."""
+    drops nothing and raises nothing. Returns the first run's report.
+
+    Only the sources' names go. The stored rows are counted before and after, and a change is an error.
+    """
     conn = connect_to_tables(spark, data_dir)
-    targets = {DATABASE_FILE: "customers", RELATIONAL: "orders"}
+    targets = {source: table for table, (source, _) in lifecycle.TABLES.items()}
+    rows = {table: conn.source(source).session.table(table).count() for source, table in targets.items()}
     first = conn.cleanup(targets)
     second = conn.cleanup(targets).collect()
     if any(r.existed_before or r.exists_after for r in second):
         raise RuntimeError("a dropped table is still present")
+    left = {"customers": tables.customers(spark, data_dir).count(), "orders": tables.orders(spark, data_dir).count()}
+    if left != rows:
+        raise RuntimeError(f"dropping the tables changed the stored rows: {rows} -> {left}")
     return first
 
 

@@ -6,8 +6,8 @@ other's names. The relational server's tables and the database files are registe
 namespaces as tables or temporary views, so one Spark plan can read both.
 
 Every statement runs through ``spark.sql`` of its source - Spark parses it; nothing here classifies
-statement text. A statement that produces columns is a query: its rows are materialised with a
-reliable checkpoint (the equivalent of fetching them) and counted. Commands (CREATE, INSERT, DROP)
+statement text. A statement that produces columns is a query: its rows are all computed and counted,
+and stored unless the caller only wants the statement timed. Commands (CREATE, INSERT, DROP)
 run eagerly inside ``sql`` and return 0 rows. Only successful statements are logged; a failure
 is re-raised with no log row.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -102,6 +102,24 @@ def attach_view(source: NamedSource, table: str, df: DataFrame) -> None:
     source.session.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{table}` AS SELECT * FROM global_temp.`{shared}`")
 
 
+def _store(result: DataFrame) -> DataFrame:
+    require_checkpoint_dir(result.sparkSession)
+    return result.checkpoint(eager=True)
+
+
+def _compute(result: DataFrame) -> None:
+    """Compute every row and column and keep none."""
+    result.write.format("noop").mode("overwrite").save()
+
+
+def _write_to(path: str) -> Callable[[DataFrame], DataFrame]:
+    def write(result: DataFrame) -> DataFrame:
+        result.write.mode("overwrite").parquet(path)
+        return result.sparkSession.read.parquet(path)
+
+    return write
+
+
 class Connector:
     """Runs statements on named sources and keeps the history of the successful ones."""
 
@@ -116,27 +134,33 @@ class Connector:
             raise UnknownSourceError(f"unknown source {name!r}; known: {sorted(self.sources)}")
         return self.sources[name]
 
-    def execute(self, statement: str, source: str = RELATIONAL) -> DataFrame:
+    def execute(self, statement: str, source: str = RELATIONAL, keep: bool = True) -> DataFrame:
         """Run ``statement`` on ``source`` and return its rows (no columns for commands).
 
         The statement runs once: the same pass computes all columns, counts the rows and stores them in
-        the checkpoint folder, from where the returned DataFrame reads them.
+        the checkpoint folder, from where the returned DataFrame reads them. With ``keep=False`` nothing
+        is stored: all columns are computed and the rows counted, and reading the returned DataFrame runs
+        the statement again. That suits statements that are only timed, and scans of stored tables.
         """
         target = self.source(source)
         started = time.perf_counter()
         result = target.session.sql(statement)
-        return self._record(source, statement, result, started)
+        return self._record(source, statement, result, started, _store if keep else _compute)
 
-    def track(self, source: str, description: str, df: DataFrame) -> DataFrame:
-        """Run a DataFrame-API statement against ``source`` and log it under ``description``."""
+    def track(self, source: str, description: str, df: DataFrame, path: str | None = None) -> DataFrame:
+        """Run a DataFrame-API statement against ``source`` and log it under ``description``. Its rows are
+        stored in the checkpoint folder, or as a Parquet table at ``path``, overwritten if present."""
         self.source(source)
-        return self._record(source, description, df, time.perf_counter())
+        started = time.perf_counter()
+        return self._record(source, description, df, started, _write_to(path) if path else _store)
 
-    def _record(self, source: str, text: str, result: DataFrame, started: float) -> DataFrame:
+    def _record(
+        self, source: str, text: str, result: DataFrame, started: float, run: Callable[[DataFrame], DataFrame | None]
+    ) -> DataFrame:
         if result.columns:
-            require_checkpoint_dir(self.spark)
             seen = Observation()
-            result = result.observe(seen, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+            kept = run(result.observe(seen, F.count(F.lit(1)).alias("rows")))
+            result = result if kept is None else kept
             rows = seen.get["rows"]
         else:
             rows = 0

@@ -52,6 +52,14 @@ def create_if_absent(connector: Connector, table: str) -> None:
     )
 
 
+def show_loaded(connector: Connector, table: str, base: DataFrame, appended: DataFrame) -> None:
+    """Let a source show ``table`` as loaded: the rows it had plus those a loader appended. The stored
+    rows stay where they are."""
+    source_name, schema = TABLES[table]
+    columns = schema.fieldNames()
+    attach_view(connector.source(source_name), table, base.select(*columns).unionByName(appended.select(*columns)))
+
+
 def describe_columns(spark: SparkSession, sources: dict[str, NamedSource]) -> DataFrame:
     """One row per column of each declared table as the catalog holds it: position, name, type,
     nullability (as declared: Parquet does not enforce NOT NULL, the loaders do) and whether the

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators import batches
 from ledgerlens.operators.batches import InsertTarget
+from ledgerlens.sources import lifecycle
+from ledgerlens.sources.connector import Connector
 
 EPOCH = "epoch"
 
@@ -73,10 +75,17 @@ def start_load(
     return writer.start()
 
 
-def appended_rows(spark: SparkSession, target: InsertTarget, table_dir: str) -> DataFrame:
-    """All rows the stream has appended so far, in the loader's output layout."""
+def appended_rows(spark: SparkSession, target: InsertTarget, table_dir: str) -> DataFrame | None:
+    """All rows the stream has appended so far, in the loader's output layout; None before the first."""
     columns = ["id", *target.value_columns, "batch_id", target.defaulted_flag]
     try:
         return spark.read.parquet(rows_path(table_dir)).select(*columns)
     except AnalysisException:
         return None
+
+
+def show_in_source(connector: Connector, existing_rows: DataFrame, target: InsertTarget, table_dir: str) -> None:
+    """Let the table's source on ``connector`` show the rows that the stream has appended so far beside the old ones."""
+    appended = appended_rows(connector.spark, target, table_dir)
+    if appended is not None:
+        lifecycle.show_loaded(connector, target.name, existing_rows, appended)

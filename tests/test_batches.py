@@ -1,6 +1,7 @@
 """INSERT batch rules: crafted batches, a sequential replay on the odd tables, and reruns."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pandas as pd
@@ -11,6 +12,7 @@ from ledgerlens import schemas
 from ledgerlens.operators import batches
 from ledgerlens.plans import jobs, loading
 from ledgerlens.plans.loading import load_batches, rejected_batches
+from ledgerlens.plans.sources import connect_to_tables
 from ledgerlens.sources import tables
 from tests.batch_reference import replay
 from tests.conftest import data_dir
@@ -132,6 +134,37 @@ def test_unpublished_run_is_ignored_and_decided_again(spark):
         assert [(r.batch_id, r.reason) for r in rejected_batches(spark, table_dir).collect()] == [(2, "bad_amount")]
 
 
+def test_load_after_a_crash_while_publishing(spark):
+    table_dir = tempfile.mkdtemp(prefix="ledgerlens-load-")
+    os.makedirs(f"{table_dir}/published/_temporary")
+    inserts = spark.createDataFrame(order_batch(1, [(1, 5, "1", "2024-01-01 10:00:00", "x")]), schemas.ORDER_INSERTS)
+    existing = spark.createDataFrame([(100,)], "id long")
+    for _ in range(2):
+        assert [r.id for r in load_batches(spark, inserts, existing, batches.ORDERS, table_dir).collect()] == [1]
+
+
+@pytest.mark.parametrize("load,table,source", [(loading.load_customer_batches, "customers", "sqlite"), (loading.load_order_batches, "orders", "postgres")])
+def test_loaded_rows_show_in_their_source(spark, load, table, source):
+    folder = data_dir("odd")
+    conn = connect_to_tables(spark, folder)
+    before = conn.execute(f"SELECT * FROM {table}", source, keep=False).count()
+    appended = load(spark, folder, conn)
+    shown = conn.execute(f"SELECT id FROM {table}", source)
+    assert appended.count() > 0 and shown.count() == before + appended.count()
+    assert appended.join(shown, "id", "left_anti").count() == 0
+
+
+def test_table_scan_skips_ids_outside_the_new_range(spark, capsys, monkeypatch):
+    inserts = spark.createDataFrame(order_batch(1, [(7, 5, "1", "2024-01-01 10:00:00", "x")]), schemas.ORDER_INSERTS)
+    looked_up = []
+    find = batches._batch_facts
+    monkeypatch.setattr(batches, "_batch_facts", lambda keys, ids: looked_up.append(ids) or find(keys, ids))
+    batches.decide(inserts, tables.orders(spark, data_dir("sf0.001")), batches.ORDERS)
+    capsys.readouterr()
+    looked_up[0].explain("formatted")
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in capsys.readouterr().out
+
+
 def test_sources_show_loaded_rows_and_reports_count_them(spark):
     folder = data_dir("odd")
     work = tempfile.mkdtemp(prefix="ledgerlens-report-")

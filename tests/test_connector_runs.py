@@ -2,7 +2,10 @@
 
 import datetime as dt
 import decimal
+import pathlib
+from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_calendar_time
@@ -25,6 +28,18 @@ def test_statement_runs_once(spark):
     assert [row.rows_returned for row in conn.history().collect()] == [3]
 
 
+def test_timed_statement_stores_nothing(spark):
+    conn = sources.connect_to_tables(spark, data_dir("sf0.001"))
+    folder = pathlib.Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.rglob("*"))
+    rows = conn.execute("SELECT * FROM customers", "sqlite", keep=False)
+    assert set(folder.rglob("*")) == before
+    assert [row.rows_returned for row in conn.history().collect()] == [rows.count()]
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        conn.execute("SELECT id / 0 AS x FROM customers", "sqlite", keep=False)
+    assert conn.history().count() == 1
+
+
 def test_queries_join_on_all_shared_columns(spark):
     conn = sources.connect_to_tables(spark, data_dir("sf0.001"))
     left = "SELECT * FROM VALUES (1, 'a', 5), (2, 'b', 6), (NULL, 'c', 7) AS t(k, l, x)"

@@ -108,13 +108,34 @@ def test_database_files_read_every_row_once(spark):
     # Made-up customers for the test, with a null name and a null registration time.
     _write_sqlite(os.path.join(folder, "a.db"), [(i, f"n{i}", f"e{i}", "2024-01-02 03:04:05") for i in range(1, 60)])
     _write_sqlite(os.path.join(folder, "b.db"), [(100, None, "x", None), (101, "Zoë  ", " Y@x", "2024-02-29 23:59:59")])
-    for split in [None, 7]:
-        df = database_files.read_customers(spark, folder, rows_per_partition=split)
+    for split in [1 << 20, 1024]:
+        df = database_files.read_customers(spark, folder, partition_bytes=split)
         rows = {r.id: r for r in df.collect()}
         assert len(rows) == 61 and df.count() == 61
         assert rows[100].name is None and rows[100].created_at is None
         assert rows[101].name == "Zoë  " and rows[101].created_at == dt.datetime(2024, 2, 29, 23, 59, 59)
-    assert database_files.read_customers(spark, folder, rows_per_partition=7).rdd.getNumPartitions() > 2
+    assert database_files.read_customers(spark, folder, partition_bytes=1024).rdd.getNumPartitions() > 2
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        [1, 10**12],
+        [*range(20_000), 10**12],
+        [*range(-20_000, 0), *range(0, 10**12, 5 * 10**7)],
+        [7],
+        [],
+    ],
+)
+def test_database_file_ranges_follow_the_rows(ids):
+    con = sqlite3.connect(":memory:")
+    con.execute("CREATE TABLE t (id INTEGER PRIMARY KEY)")
+    con.executemany("INSERT INTO t VALUES (?)", [(i,) for i in ids])
+    ranges = database_files.row_ranges(con, "t", 16)
+    sizes = [sum(low <= i <= high for i in ids) for low, high in ranges]
+    assert len(ranges) <= 16 and sum(sizes) == len(ids) and all(sizes)
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert max(sizes, default=0) <= max(1, len(ids) / 3)
 
 
 def test_relational_ranges_read_every_row_once(spark):
