@@ -119,7 +119,7 @@ class WordScorer:
         if len(self.places) == len(self.scores):
             self.reset()
         total = np.zeros(len(self.model.languages))
-        for word in counts.keys() - self.places.keys():
+        for word in [word for word in counts if word not in self.places]:
             score = self.unknown(word)
             if len(self.places) < len(self.scores):
                 self.scores[len(self.places)] = score
