@@ -17,6 +17,7 @@ from ledgerlens.functions.text import contact_label
 from ledgerlens.operators import persons, purchases, valuation
 from ledgerlens.operators.correlation import correlation_matrix
 from ledgerlens.operators.ranking import with_global_position
+from ledgerlens.operators.reordering import customer_history, reorder_chance
 from ledgerlens.operators.segments import segment_distribution as _distribution
 from ledgerlens.operators.segments import segment_stats as _stats
 from ledgerlens.operators.segments import segment_summary_lines as _summary_lines
@@ -433,3 +434,15 @@ SELECT person_id, s.email, s.accounts, COUNT(*) AS order_count, SUM(amount) AS t
 FROM shop_orders o JOIN persons p ON o.customer_id = p.id JOIN sizes s USING (person_id)
 GROUP BY person_id, s.email, s.accounts
 """
+
+
+# --- forecast ---------------------------------------------------------------------------------
+
+
+def reorder_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
+    """The chance that each customer orders again within 90 days from ``cutoff``, learned from earlier orders
+    only, and whether they did."""
+    require_checkpoint_dir(spark)
+    time = dt.datetime.fromisoformat(cutoff)
+    history = customer_history(tables.orders(spark, data_dir), tables.customers(spark, data_dir), time).checkpoint()
+    return history.select("customer_id", "past_orders", reorder_chance(history, time).alias("probability"), "ordered_again")

@@ -12,12 +12,12 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import batches
-from ledgerlens.operators.batches import InsertTarget
+from ledgerlens.operators.batches import BatchDecision, InsertTarget
+from ledgerlens.operators.profile_changes import profile_changes
 from ledgerlens.plans.sources import connect_to_tables
 from ledgerlens.session import run_folder
 from ledgerlens.sources import lifecycle, tables
@@ -36,13 +36,7 @@ STORED = {
 def _published(spark: SparkSession, table_dir: str, part: str) -> DataFrame | None:
     """Rows or rejections of all published runs, or None before the first."""
     root = table_dir.rstrip("/")
-    try:
-        # A folder without files is left by a run that stopped while it published.
-        runs = [row.run for row in spark.read.schema(PUBLISHED).parquet(f"{root}/published").collect()]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        runs = []
+    runs = [row.run for row in tables.rows_if_present(spark, f"{root}/published", PUBLISHED)]
     return spark.read.parquet(*(f"{root}/runs/{run}/{part}" for run in runs)) if runs else None
 
 
@@ -100,8 +94,8 @@ def load_order_batches(spark: SparkSession, data_dir: str, connector: Connector
     return load_into_source(spark, data_dir, batches.ORDERS, run_folder(spark, "orders-load"), connector)
 
 
-def insert_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected customer and order batch with the first rule it broke."""
+def decide_waiting_batches(spark: SparkSession, data_dir: str) -> dict[str, BatchDecision]:
+    """What loading the stored batches would do to each table, by table name; nothing is loaded."""
     # Each decision is a chain of short jobs; side by side they fill the cluster better.
     with ThreadPoolExecutor(2) as pool:
         customers, orders = pool.map(
@@ -110,7 +104,24 @@ def insert_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
             (batches.CUSTOMERS, batches.ORDERS),
         )
-    return customers.rejections.unionByName(orders.rejections)
+    return {"customers": customers, "orders": orders}
+
+
+def insert_batch_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected customer and order batch with the first rule it broke."""
+    decided = decide_waiting_batches(spark, data_dir)
+    return decided["customers"].rejections.unionByName(decided["orders"].rejections)
+
+
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who would change spend segment, or gain or lose their coupon, if the waiting batches were loaded."""
+    decided = decide_waiting_batches(spark, data_dir)
+    return profile_changes(
+        tables.customers(spark, data_dir),
+        tables.orders(spark, data_dir),
+        decided["customers"].accepted_rows,
+        decided["orders"].accepted_rows,
+    )
 
 
 def rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import query_log as ql
+from ledgerlens.operators.restoring import inserted_rows, last_dropped
 from ledgerlens.session import run_folder
 from ledgerlens.sources import tables
 
@@ -41,6 +42,24 @@ def slow_statement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ql.statement_costs(ql.distinct_statements(tables.query_log(spark, data_dir)))
 
 
+def restore_tables(spark: SparkSession, data_dir: str, output_path: str) -> DataFrame:
+    """Bring back the customers and orders tables as they were when last dropped, from the logged INSERTs.
+
+    Writes ``customers`` and ``orders`` below ``output_path``, each parted by source, and returns every row
+    that an INSERT wrote, restored or not.
+    """
+    inserted_rows(tables.query_log(spark, data_dir)).write.parquet(f"{output_path}/inserted")
+    rows = spark.read.parquet(f"{output_path}/inserted")
+    for table in ("customers", "orders"):
+        last_dropped(rows, table).write.partitionBy("source").parquet(f"{output_path}/{table}")
+    return rows
+
+
+def restore_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows that logged INSERTs wrote; the dropped tables are restored in a fresh run folder."""
+    return restore_tables(spark, data_dir, run_folder(spark, "restored-tables"))
+
+
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without shipped-twice rows, with each statement's actual source."""
     return ql.clean_log(tables.query_log(spark, data_dir))

@@ -7,7 +7,8 @@ that needs two columns reads two columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ledgerlens import schemas
 
@@ -40,3 +41,14 @@ def order_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "query_log")
+
+
+def rows_if_present(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """All rows of a small table that may not exist yet. A folder without files, as left by a run that
+    stopped while it wrote, has none."""
+    try:
+        return spark.read.schema(schema).parquet(path).collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
