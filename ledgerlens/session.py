@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 # initial spark.sql.shuffle.partitions (thousands on a big cluster) costs nothing on small stages.
 # Runtime bloom filters let the small side of a semi join (new insert ids) prune the scan of the
 # large side (a table's ids) before the shuffle.
+# Spark deletes a checkpoint once no DataFrame uses it any more, so long sessions don't fill the shared folder.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -26,6 +27,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
 }

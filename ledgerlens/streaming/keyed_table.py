@@ -1,10 +1,12 @@
 """A table kept current by a streaming query: each micro-batch writes the rows it changed into its
 own epoch folder, and readers take the newest row per key.
 
-Writing an epoch overwrites that epoch's folder only, so when Spark re-runs a micro-batch after a
-failure (it does, with the same input, until the batch is committed in the checkpoint) the table
-ends the same. Stateful aggregations in update mode emit the full current value of every key they
-touch, so the newest row per key is the current value.
+A marker follows each epoch once its rows, and its snapshot if one is due, are wholly written. Readers
+stop at the newest marker, so they never see part of a micro-batch or of a snapshot. When Spark re-runs
+a micro-batch after a failure (with the same input, until the batch is committed in the checkpoint), an
+unmarked epoch is written anew and a marked one stays. A table therefore belongs to one checkpoint: a
+query that starts over needs a new folder. Stateful aggregations in update mode emit the full current
+value of every key they touch, so the newest row per key is the current value.
 
 Every ``compact_every`` epochs the writer also stores the current view as a base snapshot
 (``_base/upto=<epoch>``). Readers read the latest base plus the epochs after it - partition
@@ -36,40 +38,45 @@ class KeyedTable:
     def base_root(self) -> str:
         return f"{self.path}/_base"
 
+    def markers_root(self) -> str:
+        return f"{self.path}/_written"
+
+    def _markers(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(f"id long, {EPOCH} long").parquet(self.markers_root())
+        except AnalysisException:
+            return None
+
     def batch_writer(self) -> Callable[[DataFrame, int], None]:
         def write(batch: DataFrame, epoch_id: int) -> None:
+            spark = batch.sparkSession
+            markers = self._markers(spark)
+            if markers is not None and not markers.where(F.col(EPOCH) == epoch_id).isEmpty():
+                return
             batch.write.mode("overwrite").parquet(self.epoch_path(epoch_id))
             if self.compact_every and epoch_id > 0 and epoch_id % self.compact_every == 0:
-                self.compact(batch.sparkSession, epoch_id)
+                self.compact(spark, epoch_id)
+            spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{self.markers_root()}/{EPOCH}={epoch_id}")
 
         return write
 
-    def _latest_base(self, spark: SparkSession, below: int | None = None) -> tuple[DataFrame | None, int | None]:
+    def _latest_base(self, spark: SparkSession, below: int) -> tuple[DataFrame | None, int | None]:
         try:
-            bases = spark.read.parquet(self.base_root())
+            bases = spark.read.parquet(self.base_root()).where(F.col(UPTO) < below)
         except AnalysisException:
             return None, None
-        if below is not None:
-            bases = bases.where(F.col(UPTO) < below)
         upto = bases.agg(F.max(UPTO)).first()[0]
         if upto is None:
             return None, None
         return bases.where(F.col(UPTO) == upto).drop(UPTO), upto
 
-    def _rows(self, spark: SparkSession, through: int | None = None) -> DataFrame | None:
-        """Candidate rows with their epoch: the latest base and the epoch folders after it."""
-        try:
-            epochs = spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+    def _rows(self, spark: SparkSession, through: int) -> DataFrame:
+        """Candidate rows with their epoch: the latest base before ``through`` and the epochs after it."""
+        epochs = spark.read.parquet(self.path).where(F.col(EPOCH) <= through)
         base, upto = self._latest_base(spark, below=through)
-        if upto is not None:
-            epochs = epochs.where(F.col(EPOCH) > upto)
-        if through is not None:
-            epochs = epochs.where(F.col(EPOCH) <= through)
-        if base is not None:
-            epochs = epochs.unionByName(base.withColumn(EPOCH, F.lit(upto)))
-        return epochs
+        if base is None:
+            return epochs
+        return epochs.where(F.col(EPOCH) > upto).unionByName(base.withColumn(EPOCH, F.lit(upto)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [c for c in rows.columns if c not in self.keys and c != EPOCH]
@@ -78,11 +85,10 @@ class KeyedTable:
 
     def compact(self, spark: SparkSession, epoch_id: int) -> None:
         """Store the view as of ``epoch_id`` as a base snapshot (re-running overwrites the same)."""
-        rows = self._rows(spark, through=epoch_id)
-        if rows is not None:
-            self._newest(rows).write.mode("overwrite").parquet(f"{self.base_root()}/{UPTO}={epoch_id}")
+        self._newest(self._rows(spark, epoch_id)).write.mode("overwrite").parquet(f"{self.base_root()}/{UPTO}={epoch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """Newest row per key, or None before the first micro-batch."""
-        rows = self._rows(spark)
-        return None if rows is None else self._newest(rows)
+        """Newest row per key as of the last whole micro-batch, or None before the first."""
+        markers = self._markers(spark)
+        through = None if markers is None else markers.agg(F.max(EPOCH)).first()[0]
+        return None if through is None else self._newest(self._rows(spark, through))

@@ -6,15 +6,17 @@ watermark: a late order updates its own month however late it is, so state is ke
 group (months, statuses, customers, sessions - and for exact distinct counts, every distinct
 (group, customer) pair; that state is spread over the shuffle partitions by hash).
 
-Exact distinct counts are two stateful steps: ``dropDuplicates(group, customer_id)`` then a count
-per group. They run as their own query beside the totals query; readers join the two tables.
+Totals and exact distinct customers of a group are one aggregate in one query: beside the orders it
+takes in one row for each (group, customer) pair, when ``dropDuplicates`` first sees it. Every
+micro-batch moves both on together, so a reader never finds the totals of one moment beside the
+customers of another.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -66,19 +68,25 @@ class RunningSummary:
         return self.reader(spark)
 
 
-def _totals(orders: DataFrame, key) -> DataFrame:
-    return orders.groupBy(key).agg(
-        F.count(F.lit(1)).alias("total_orders"),
+def summary_by(orders: DataFrame, name: str, key: Column) -> DataFrame:
+    """Running totals and exact distinct customers of a stream of orders, one row per value of ``key``."""
+    counted = orders.select(
+        key.alias(name),
+        F.lit(1).alias("an_order"),
+        "amount",
+        F.when(F.col("status") == F.lit(COMPLETED), F.col("amount")).alias("completed_amount"),
+        F.lit(0).alias("new_customer"),
+    )
+    pairs = orders.where(F.col("customer_id").isNotNull()).select(key.alias(name), "customer_id")
+    first_seen = pairs.dropDuplicates([name, "customer_id"]).select(
+        name, F.lit(0).alias("an_order"), F.lit(1).alias("new_customer")
+    )
+    return counted.unionByName(first_seen, allowMissingColumns=True).groupBy(name).agg(
+        F.sum("an_order").alias("total_orders"),
+        F.sum("new_customer").alias("distinct_customers"),
         F.sum("amount").alias("revenue"),
         F.count("amount").alias("amounts"),
-        F.sum(F.when(F.col("status") == F.lit(COMPLETED), F.col("amount"))).alias("completed_revenue"),
-    )
-
-
-def _distinct_customers(orders: DataFrame, key_name: str, key) -> DataFrame:
-    pairs = orders.where(F.col("customer_id").isNotNull()).select(key.alias(key_name), "customer_id")
-    return pairs.dropDuplicates([key_name, "customer_id"]).groupBy(key_name).agg(
-        F.count(F.lit(1)).alias("distinct_customers")
+        F.sum("completed_amount").alias("completed_revenue"),
     )
 
 
@@ -90,29 +98,21 @@ def start_monthly_revenue(
     spark: SparkSession, orders: DataFrame, state_dir: str, available_now: bool = True
 ) -> RunningSummary:
     """Keep monthly totals and exact distinct customers current from a stream of orders."""
-    totals = KeyedTable(_folders(state_dir, "monthly_totals")[0], ["month"])
-    distinct = KeyedTable(_folders(state_dir, "monthly_customers")[0], ["month"])
-    month = month_start(F.col("order_date"))
-    queries = [
-        _start(_totals(orders, month.alias("month")), totals, _folders(state_dir, "monthly_totals")[1],
-               available_now, None),
-        _start(_distinct_customers(orders, "month", month), distinct, _folders(state_dir, "monthly_customers")[1],
-               available_now, None),
-    ]
+    table_dir, checkpoint = _folders(state_dir, "monthly_revenue")
+    table = KeyedTable(table_dir, ["month"])
+    summary = summary_by(orders, "month", month_start(F.col("order_date")))
+    queries = [_start(summary, table, checkpoint, available_now, None)]
 
     def read(session: SparkSession) -> DataFrame:
-        t = totals.read(session)
-        d = distinct.read(session)
+        t = table.read(session)
         if t is None:
             return session.createDataFrame([], "month date, total_orders long, unique_customers long, "
                                                "revenue decimal(28,2), avg_order_value double, "
                                                "completed_revenue decimal(28,2)")
-        joined = t.join(d, t["month"].eqNullSafe(d["month"]), "left").select(t["*"], d["distinct_customers"]) \
-            if d is not None else t.withColumn("distinct_customers", F.lit(None).cast("long"))
-        return joined.select(
+        return t.select(
             "month",
             "total_orders",
-            F.coalesce(F.col("distinct_customers"), F.lit(0)).cast("long").alias("unique_customers"),
+            F.col("distinct_customers").alias("unique_customers"),
             "revenue",
             ratio(F.col("revenue"), F.col("amounts")).alias("avg_order_value"),
             F.coalesce(F.col("completed_revenue"), F.lit(0)).cast(MONEY_TOTAL).alias("completed_revenue"),
@@ -125,26 +125,19 @@ def start_status_summary(
     spark: SparkSession, orders: DataFrame, state_dir: str, available_now: bool = True
 ) -> RunningSummary:
     """Keep the per-status summary (exact distinct customers) current from a stream of orders."""
-    totals = KeyedTable(_folders(state_dir, "status_totals")[0], ["status"])
-    distinct = KeyedTable(_folders(state_dir, "status_customers")[0], ["status"])
-    queries = [
-        _start(_totals(orders, F.col("status")), totals, _folders(state_dir, "status_totals")[1], available_now, None),
-        _start(_distinct_customers(orders, "status", F.col("status")), distinct,
-               _folders(state_dir, "status_customers")[1], available_now, None),
-    ]
+    table_dir, checkpoint = _folders(state_dir, "status_summary")
+    table = KeyedTable(table_dir, ["status"])
+    queries = [_start(summary_by(orders, "status", F.col("status")), table, checkpoint, available_now, None)]
 
     def read(session: SparkSession) -> DataFrame:
-        t = totals.read(session)
-        d = distinct.read(session)
+        t = table.read(session)
         if t is None:
             return session.createDataFrame([], "status string, order_count long, customer_count long, "
                                                "total_amount decimal(28,2), avg_amount double")
-        joined = t.join(d, t["status"].eqNullSafe(d["status"]), "left").select(t["*"], d["distinct_customers"]) \
-            if d is not None else t.withColumn("distinct_customers", F.lit(None).cast("long"))
-        return joined.select(
+        return t.select(
             "status",
             F.col("total_orders").alias("order_count"),
-            F.coalesce(F.col("distinct_customers"), F.lit(0)).cast("long").alias("customer_count"),
+            F.col("distinct_customers").alias("customer_count"),
             F.col("revenue").alias("total_amount"),
             ratio(F.col("revenue"), F.col("amounts")).alias("avg_amount"),
         )

@@ -43,6 +43,42 @@ def test_monthly_stream_counts_late_rows_once_across_restart(spark):
     assert_same_rows(got.collect(), expected.collect())
 
 
+def test_status_stream_moves_totals_and_customers_on_together(spark):
+    work = tempfile.mkdtemp(prefix="ledgerlens-stream-")
+    # Made-up orders for the test; customer 1 comes back in the second chunk, under both statuses.
+    chunks = [
+        [(1, 1, Decimal("10.00"), None, "completed"), (2, None, Decimal("1.00"), None, "completed"), (3, 2, None, None, None)],
+        [(4, 1, Decimal("2.00"), None, "completed"), (5, 1, Decimal("3.00"), None, " completed"), (6, 3, None, None, None)],
+    ]
+    arrived = []
+    for number, chunk in enumerate(chunks):
+        _orders(spark, chunk).coalesce(1).write.parquet(f"{work}/in/c{number}")
+        arrived += chunk
+        stream = summaries.read_stream(spark, f"{work}/in", schemas.ORDERS, files_per_trigger=1)
+        running = summaries.start_status_summary(spark, stream, f"{work}/state")
+        assert len(running.queries) == 1
+        running.await_done()
+        expected = revenue.status_summary(_orders(spark, arrived))
+        assert running.result(spark).dtypes == expected.dtypes
+        assert_same_rows(running.result(spark).collect(), expected.collect())
+
+
+def test_half_written_epochs_and_snapshots_are_not_read(spark):
+    table = KeyedTable(tempfile.mkdtemp(prefix="ledgerlens-keyed-"), ["k"], compact_every=2)
+    assert table.read(spark) is None
+    write = table.batch_writer()
+    for epoch in range(2):
+        write(spark.createDataFrame([(1, epoch), (2, epoch)], "k long, v long"), epoch)
+    # As after a crash in epoch 2: some of its rows and of its snapshot are there, its marker is not.
+    part = spark.createDataFrame([(1, 2)], "k long, v long")
+    part.write.parquet(table.epoch_path(2))
+    part.write.parquet(f"{table.base_root()}/upto=2")
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 1), (2, 1)]
+    write(spark.createDataFrame([(1, 2), (3, 2)], "k long, v long"), 2)
+    write(spark.createDataFrame([(3, 3)], "k long, v long"), 3)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 2), (2, 1), (3, 3)]
+
+
 def test_rerun_epoch_leaves_one_row_per_key(spark):
     table = KeyedTable(tempfile.mkdtemp(prefix="ledgerlens-keyed-"), ["k"])
     write = table.batch_writer()
