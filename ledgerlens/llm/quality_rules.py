@@ -1,9 +1,10 @@
 """Documents whose word statistics lie far outside those of their language and source.
 
 Each document gets a vector of transformed statistics. For every language and source, a minimum
-covariance determinant estimate describes the bulk of the vectors: from a start at the medians, the
-half of the documents nearest to the current centre give the next centre and covariance, which
-never raises the determinant. Documents beyond a Mahalanobis distance from the result are rejected.
+covariance determinant estimate describes the bulk of the vectors: the half of the documents nearest
+to the current centre give the next centre and covariance, which lowers the determinant. A few such
+steps are taken from several starts, and more from the one with the smallest determinant by then.
+Documents beyond a Mahalanobis distance from the result are rejected.
 All of it is DataFrame expressions; only a few numbers a document are kept between the steps.
 """
 
@@ -20,7 +21,10 @@ MOST_REPEATED_PERCENT = 50
 
 # Just over half, so that junk can make up almost half of a group without shaping its estimate.
 BULK_SHARE = 0.51
-STEPS = 3
+# Each start has all its statistics at one of these quantiles.
+STARTS = (0.25, 0.5, 0.75)
+TRIAL_STEPS = 2
+STEPS = 2
 # Makes the covariance of the inner 51% of 4-dimensional normal vectors that of all of them.
 CONSISTENCY = 2.077
 # Square of the rejecting distance: 99.99% of 4-dimensional normal vectors lie within.
@@ -111,33 +115,49 @@ def _with_factors(groups: DataFrame) -> DataFrame:
     return groups
 
 
-def outlier_distances(vectors: DataFrame, group: list[str], steps: int = STEPS) -> DataFrame:
+def outlier_distances(
+    vectors: DataFrame,
+    group: list[str],
+    starts: tuple[float, ...] = STARTS,
+    trial_steps: int = TRIAL_STEPS,
+    steps: int = STEPS,
+) -> DataFrame:
     """Add ``distance``, the squared robust distance of each row from the bulk of its group.
 
-    ``vectors`` is read once a step, so it should be a stored table. A null in a group column is a value
-    of its own. The group estimates are small: one row a group.
+    ``vectors`` is read twice a step, so it should be a stored table. A null in a group column is a value
+    of its own. The estimates are small: one row for each group and start.
     """
-    keys = [f"_{name}" for name in group]
-
-    def placed(estimates: DataFrame) -> DataFrame:
-        same = [F.col(name).eqNullSafe(F.col(key)) for name, key in zip(group, keys)]
-        return vectors.join(estimates.withColumnsRenamed(dict(zip(group, keys))), same).withColumn("distance", _squared_distance())
-
-    medians = {name: F.percentile_approx(name, 0.5).alias(f"centre_{name}") for name in NAMES}
-    start = vectors.groupBy(*group).agg(*medians.values())
-    none = {f"cov_{i}_{j}": F.lit(0.0) for i in range(len(NAMES)) for j in range(i + 1)}
-    estimates = _with_factors(start.withColumns(none))
+    centres = [f"centre_{name}" for name in NAMES]
+    pairs = [(i, j) for i in range(len(NAMES)) for j in range(i + 1)]
+
+    def beside(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+        renamed = groups.withColumnsRenamed({key: f"_{key}" for key in keys})
+        return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]).drop(*(f"_{key}" for key in keys))
+
+    def step(estimates: DataFrame) -> DataFrame:
+        keys = [*group, "start"]
+        near = beside(vectors, estimates, group).withColumn("distance", _squared_distance()).select(*keys, *NAMES, "distance")
+        within = near.groupBy(*keys).agg(F.percentile_approx("distance", BULK_SHARE).alias("within"))
+        bulk = beside(near, within, keys).where("distance <= within").groupBy(*keys)
+        means = [F.avg(name).alias(centre) for name, centre in zip(NAMES, centres)]
+        covariances = [(F.covar_pop(NAMES[i], NAMES[j]) * CONSISTENCY).alias(f"cov_{i}_{j}") for i, j in pairs]
+        return _with_factors(bulk.agg(*means, *covariances)).checkpoint()
+
+    quantiles = vectors.groupBy(*group).agg(
+        *(F.percentile_approx(name, list(starts)).alias(centre) for name, centre in zip(NAMES, centres))
+    )
+    points = quantiles.select(*group, F.posexplode(F.arrays_zip(*centres)).alias("start", "at")).select(*group, "start", "at.*")
+    estimates = _with_factors(points.withColumns({f"cov_{i}_{j}": F.lit(0.0) for i, j in pairs}))
+    for _ in range(trial_steps):
+        estimates = step(estimates)
+    # The product of the factor's diagonal is the root of the determinant.
+    determinant = sum((F.log(f"factor_{i}_{i}") for i in range(len(NAMES))), F.lit(0.0))
+    rest = [name for name in estimates.columns if name not in group]
+    estimates = estimates.groupBy(*group).agg(F.min(F.struct(determinant.alias("determinant"), *rest)).alias("best"))
+    estimates = estimates.select(*group, *(f"best.{name}" for name in rest))
     for _ in range(steps):
-        near = placed(estimates)
-        within = near.groupBy(*group).agg(F.percentile_approx("distance", BULK_SHARE).alias("within"))
-        within = within.withColumnsRenamed(dict(zip(group, [f"_{key}" for key in keys])))
-        same = [F.col(name).eqNullSafe(F.col(f"_{key}")) for name, key in zip(group, keys)]
-        covariances = [
-            (F.covar_pop(NAMES[i], NAMES[j]) * CONSISTENCY).alias(f"cov_{i}_{j}") for i in range(len(NAMES)) for j in range(i + 1)
-        ]
-        bulk = near.join(within, same).where("distance <= within").groupBy(*group)
-        estimates = _with_factors(bulk.agg(*(F.avg(name).alias(f"centre_{name}") for name in NAMES), *covariances)).checkpoint()
-    return placed(estimates).select(*vectors.columns, "distance")
+        estimates = step(estimates)
+    return beside(vectors, estimates, group).withColumn("distance", _squared_distance()).select(*vectors.columns, "distance")
 
 
 def judge_documents(

@@ -22,6 +22,8 @@ RATE = 1.5
 MOST_REPEATS = 2.0
 BLOCK_DOCUMENTS = 256
 SHARDS = 32
+# A source's row of the plan has its shards' ends and at most a block's keys, about 3 KB.
+MOST_BROADCAST_SOURCES = 10_000
 SEED = 20240229
 
 
@@ -163,8 +165,9 @@ def _dealt_rows(docs: DataFrame, plan: DataFrame, **options) -> DataFrame:
     source = options.get("source_column", "source")
     seed = options.get("seed", SEED)
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("own"), document_key(*names, seed).alias("key"))
-    # The plan has a row a source; broadcast, it spares the texts a shuffle.
-    drawn = rows.join(F.broadcast(plan), F.col("own").eqNullSafe(F.col("source")))
+    # Broadcast, the plan of not too many sources spares the texts a shuffle.
+    few = plan.count() <= MOST_BROADCAST_SOURCES
+    drawn = rows.join(F.broadcast(plan) if few else plan, F.col("own").eqNullSafe(F.col("source")))
     drawn = drawn.select("row", "key", "shard_ends", F.explode(copies()).alias("drawn"))
     shard = F.size(F.filter("shard_ends", lambda end: end <= F.col("drawn")))
     return (

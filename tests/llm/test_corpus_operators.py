@@ -2,6 +2,7 @@
 texts, repeated rows, an empty table and columns whose names clash with the operators' own."""
 
 import collections
+import itertools
 import os
 import re
 import time
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpus_pipeline import keep_one_of_each_group
-from ledgerlens.llm import token_files
+from ledgerlens.llm import source_mixing, token_files
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import benchmark_matches, remove_contaminated
 from ledgerlens.llm.html_extraction import main_text
 from ledgerlens.llm.language_id import WordScorer, fit_language_model, language_of
 from ledgerlens.llm.ngram_join import near_duplicate_groups, set_bitmaps
 from ledgerlens.llm.quality_classifier import fit_quality_model, quality_of
-from ledgerlens.llm.quality_rules import judge_documents
+from ledgerlens.llm.quality_rules import CONSISTENCY, LEAST_SPREAD, NAMES, judge_documents, outlier_distances
 from ledgerlens.llm.source_mixing import mix_sources, mixing_plan, split_quotas, target_sizes, write_mixture
 from ledgerlens.llm.substring_dedup import remove_repeated_windows
 from ledgerlens.llm.token_counts import count_tokens
@@ -264,11 +265,41 @@ def test_quality_rules(docs, empty, tmp_path):
         times = collections.Counter(zip(words, words[1:], words[2:]))
         repeated = {i + k for i in range(len(words) - 2) if times[tuple(words[i : i + 3])] > 1 for k in range(3)}
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        lines = [line for line in text.split("\n") if WORDS.search(line)]
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
         assert not (row.base_failed and row.kept)
     assert judge_documents(empty, f"{tmp_path}/none").count() == 0
 
 
+@pytest.mark.parametrize("odd_ones_at", [-3.0, 3.0])
+def test_distances_are_those_of_the_subset_with_the_least_determinant(spark, odd_ones_at):
+    random = np.random.default_rng(4)
+    vectors = random.normal(0, 0.3, (13, len(NAMES)))
+    # Just over half of the rows lie together, so no other subset of that size comes near their determinant.
+    vectors[7:] += odd_ones_at
+    schema = "id int, lang string, " + ", ".join(f"{name} double" for name in NAMES)
+    rows = [(i, lang, *map(float, row)) for lang in ("en", None) for i, row in enumerate(vectors)]
+    found = outlier_distances(spark.createDataFrame(rows, schema).checkpoint(), ["lang"])
+
+    def estimate(subset):
+        cov = np.cov(vectors[list(subset)].T, bias=True) * CONSISTENCY + np.diag([x**2 for x in LEAST_SPREAD.values()])
+        return np.linalg.det(cov), subset, cov
+
+    _, subset, cov = min((estimate(subset) for subset in itertools.combinations(range(13), 7)), key=lambda e: e[0])
+    away = vectors - vectors[list(subset)].mean(axis=0)
+    expected = np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away)
+    for lang in ("en", None):
+        got = [r.distance for r in sorted(found.where(F.col("lang").eqNullSafe(lang)).collect())]
+        assert got == pytest.approx(expected.tolist())
+
+
+def test_mixture_of_too_many_sources_to_broadcast(docs, tmp_path, monkeypatch):
+    expected = collections.Counter(map(tuple, mix_sources(docs, f"{tmp_path}/few").collect()))
+    monkeypatch.setattr(source_mixing, "MOST_BROADCAST_SOURCES", 0)
+    assert collections.Counter(map(tuple, mix_sources(docs, f"{tmp_path}/many").collect())) == expected
+
+
 def test_outlier_is_rejected(spark, tmp_path):
     texts = [prose(i, 100) for i in range(60)] + [" ".join(f"{w}$$$" for w in prose(99, 100).split())]
     rows = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
