@@ -387,12 +387,16 @@ def customer_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_first_order_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days from each customer's registration to the first order, and on every row the percentage
-    of customers who ordered on their first day."""
+    of customers who ordered on their first day.
+
+    The gaps are stored once, a row a customer: the share and the rows both read them, not the orders again.
+    """
+    require_checkpoint_dir(spark)
     orders = tables.orders(spark, data_dir).groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
     customers = tables.customers(spark, data_dir).select(F.col("id").alias("customer_id"), F.col("created_at").alias("registration_date"))
     gaps = customers.join(orders, "customer_id").withColumn(
         "days_to_first_order", whole_days_between(F.col("registration_date"), F.col("first_order_date"))
-    )
+    ).checkpoint()
     first_day = F.count_if(F.col("days_to_first_order") == 0) * F.lit(100.0)
     share = gaps.agg(F.try_divide(first_day, F.count("days_to_first_order")).alias("first_day_share_pct"))
     return gaps.crossJoin(F.broadcast(share)).select(
