@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
-SLICE_DOCUMENTS = 256
+SLICE_BYTES = 2 << 20
 CACHED_PIECES = 3 << 17
 BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids long, doc_ids array<long>, doc_ends array<long>, bits int, packed binary"
@@ -116,7 +116,8 @@ class PieceEncoder:
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
         distinct, which = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+            # Frequent pieces are in nearly every slice, so this one's are worth keeping.
+            self.known = {piece: self.known[piece] for piece in distinct if piece in self.known}
         self.learn(distinct, whole)
         packed = [self.known[piece] for piece in distinct]
         sizes = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
@@ -133,6 +134,12 @@ def shared_encoder(tokenizer_json: str) -> PieceEncoder:
     return PieceEncoder(tokenizer_json)
 
 
+def slice_starts(texts: pa.Array) -> np.ndarray:
+    """First rows of slices of about ``SLICE_BYTES`` of text; a long text ends its slice."""
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
+
+
 def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
     def block_row(at: list[int], parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ids = np.concatenate([ids for _, ids, _ in parts])
@@ -159,8 +166,9 @@ def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
         at = [TaskContext.get().partitionId(), 0, 0]
         parts, size = [], 0
         for batch in batches:
-            for begin in range(0, batch.num_rows, SLICE_DOCUMENTS):
-                part = batch.slice(begin, SLICE_DOCUMENTS)
+            starts = slice_starts(batch.column(1)).tolist()
+            for begin, end in zip(starts, [*starts[1:], batch.num_rows]):
+                part = batch.slice(begin, end - begin)
                 ids, ends = encoder.encode(part.column(1))
                 ids = np.insert(ids, ends, end_id)
                 parts.append((part.column(0), ids, ends + np.arange(1, len(ends) + 1)))

@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,22 @@ def test_packed_ids_unpack_anywhere(bits):
         assert token_files.unpack_ids(packed, bits, start, end).tolist() == ids[start:end].tolist()
 
 
+def test_small_slices_and_a_full_cache_change_no_ids(monkeypatch):
+    texts = pa.array([prose(i, 50) for i in range(20)] + ["", prose(50, 2000), "", "tail"])
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.PieceEncoder(file.read())
+    expected = [encoding.ids for encoding in encoder.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 500)
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 100)
+    starts = token_files.slice_starts(texts).tolist()
+    assert starts[0] == 0 and len(starts) > 10 and token_files.slice_starts(texts[:0]).tolist() == []
+    found = []
+    for begin, end in zip(starts, [*starts[1:], len(texts)]):
+        ids, ends = encoder.encode(texts[begin:end])
+        found += [part.tolist() for part in np.split(ids, ends[:-1])]
+    assert found == expected
+
+
 def test_token_files_round_trip(docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
