@@ -95,8 +95,11 @@ def customer_profile(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders the profile drops: customer_id null ('null_customer') or naming no customer
-    ('unknown_customer'). An anti join keeps null keys, which match nothing."""
-    known = customers.select(F.col("id").alias("customer_id"))
+    ('unknown_customer'). An anti join keeps null keys, which match nothing.
+
+    The customer ids are hashed and the orders stream past them. A sort would hold all orders of a
+    guest account in one task's memory."""
+    known = customers.select(F.col("id").alias("customer_id")).hint("shuffle_hash")
     return orders.join(known, "customer_id", "left_anti").select(
         "id",
         "customer_id",

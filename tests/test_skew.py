@@ -49,3 +49,20 @@ def test_hot_customer(spark, skew_conf, capsys):
     hot = purchases.purchase_metrics(orders).where(F.col("customer_id") == 1).collect()[0]
     assert hot.order_count == n // 3
     assert hot.total_spent == sum((i % 100) for i in range(0, n, 3))
+
+
+def test_orphan_orders_are_not_sorted(spark, skew_conf, capsys):
+    # Made-up orders: a third belong to guest account 1, one in seven names no stored customer, one has none.
+    orders = spark.range(7_000).select(
+        "id",
+        F.when(F.col("id") % 3 == 0, 1).when(F.col("id") % 7 == 0, 9_999).when(F.col("id") != 1, 2).cast("long").alias("customer_id"),
+        F.lit(1).cast("decimal(18,2)").alias("amount"),
+        F.lit(None).cast("timestamp_ntz").alias("order_date"),
+        F.lit("completed").alias("status"),
+    )
+    found = purchases.orphan_orders(orders, spark.range(1, 3))
+    expected = {(i, "unknown_customer") for i in range(7_000) if i % 3 and i % 7 == 0} | {(1, "null_customer")}
+    assert {(row.id, row.reason) for row in found.collect()} == expected
+    capsys.readouterr()
+    found.explain()
+    assert "Sort" not in capsys.readouterr().out
