@@ -15,6 +15,8 @@ from ledgerlens.operators.table_changes import table_changes
 from ledgerlens.sources.tables import rows_if_present
 
 PUBLISHED = "version long, run string"
+# Rows of both versions that one task compares in memory.
+ROWS_COMPARED = 500_000
 
 
 def _newest(spark: SparkSession, copy_dir: str) -> tuple[int, str] | None:
@@ -41,7 +43,8 @@ def refresh_copy(source: DataFrame, copy_dir: str, key: str = "id") -> DataFrame
     source.write.parquet(f"{folder}/rows")
     after = spark.read.parquet(f"{folder}/rows")
     before = after.where("false") if newest is None else read_copy(spark, copy_dir)
-    table_changes(before, after, key).write.parquet(f"{folder}/changes")
+    partitions = 1 + (before.count() + after.count()) // ROWS_COMPARED
+    table_changes(before, after, key, partitions).write.parquet(f"{folder}/changes")
     version = 1 if newest is None else newest[0] + 1
     spark.createDataFrame([(version, run)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{copy_dir}/published")
     return spark.read.parquet(f"{folder}/changes")

@@ -94,6 +94,15 @@ def test_copy_follows_its_source(spark):
         assert sorted(map(tuple, copies.read_copy(spark, folder).collect())) == sorted(state)
 
 
+def test_large_copies_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(copies, "ROWS_COMPARED", 1_000)
+    folder = run_folder(spark, "copy-test")
+    for rows, changed in ((10_000, 10_000), (20_000, 10_000)):
+        found = copies.refresh_copy(spark.range(rows), folder)
+        assert found.count() == changed
+        assert len(found.inputFiles()) >= 10
+
+
 def logged(spark, *rows):
     """A log of (hour after noon, database, statement), made up for the test."""
     made = [(1, NOON + dt.timedelta(hours=hour), database, query, 0.1, 0) for hour, database, query in rows]
