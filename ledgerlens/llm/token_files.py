@@ -87,7 +87,7 @@ class PieceEncoder:
         # Pieces from a space to a word's end can stand in one text; the ids' bytes tell them apart.
         joined = [piece for piece in new if piece[:1] == " " and piece[1:] and not piece[-1].isspace() and piece not in whole]
         ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = np.cumsum([len(piece.encode()) for piece in joined], dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(pa.array(joined, pa.large_string())).to_numpy(), dtype=np.int64)
         ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)
         packed, begin = ids.tobytes(), 0
         for piece, end in zip(joined, ends.tolist()):
@@ -114,7 +114,7 @@ class PieceEncoder:
         edges = edges[np.append(True, edges[1:] > edges[:-1])]
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))]
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
-        distinct, which = pieces.dictionary.to_pylist(), pieces.indices.to_numpy()
+        distinct, which = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
         if len(self.known) > CACHED_PIECES:
             # Frequent pieces are in nearly every slice, so this one's are worth keeping.
             self.known = {piece: self.known[piece] for piece in distinct if piece in self.known}
