@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 SLICE_DOCUMENTS = 256
 SPACE_MARK = "▁".encode()
+OUTPUTS = {"ids": "array<int>", "starts": "array<int>", "ends": "array<int>", "packed_ids": "binary", "decoded": "string"}
 
 
 def normaliser_settings(spec: bytes) -> dict[int, int | bytes]:
@@ -152,6 +153,10 @@ class PieceEncoder:
             found.append((ids, origin[edges]))
         return found
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that the library decodes ids to; none give an empty text."""
+        return self.processor.decode(ids.tolist()) if len(ids) else ""
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(model: bytes) -> PieceEncoder:
@@ -164,8 +169,25 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values), pa.int32()))
 
 
-def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Return ``doc_id, ids, starts, ends``: every text's ids and the UTF-8 bytes of the text each stands for.
+def _output(name: str, encoder: PieceEncoder, rows: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    if name == "packed_ids":
+        return pa.array([ids.astype("<u4").tobytes() for ids, _ in rows], pa.binary())
+    if name == "decoded":
+        return pa.array([encoder.decode(ids) for ids, _ in rows], pa.string())
+    return _lists([{"ids": ids, "starts": edges[:-1], "ends": edges[1:]}[name] for ids, edges in rows])
+
+
+def encode_texts(
+    docs: DataFrame,
+    model_path: str,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    outputs: tuple[str, ...] = ("ids", "starts", "ends"),
+) -> DataFrame:
+    """Return ``doc_id`` and ``outputs``: by default every text's ids and the UTF-8 bytes of the text each stands for.
+
+    ``packed_ids`` has the ids as little-endian unsigned 32-bit integers, and ``decoded`` the text that the
+    library decodes them to. Decoding here spares the ids a way to other Python workers and back.
 
     ``model_path`` is a sentencepiece model with byte pieces that the calling process can read; tasks get
     its content. The ids are those of the library, with begin and end ids and without sampling. Those two
@@ -185,20 +207,12 @@ def encode_texts(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
             for begin in range(0, batch.num_rows, SLICE_DOCUMENTS):
                 part = batch.slice(begin, SLICE_DOCUMENTS)
                 rows = encoder.encode(part.column(1).to_pylist())
-                edges = [edges for _, edges in rows]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column(0),
-                        _lists([ids for ids, _ in rows]),
-                        _lists([edge[:-1] for edge in edges]),
-                        _lists([edge[1:] for edge in edges]),
-                    ],
-                    names=["doc_id", "ids", "starts", "ends"],
-                )
+                columns = [_output(name, encoder, rows) for name in outputs]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], names=["doc_id", *outputs])
 
     texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(encode, f"doc_id {id_type}, ids array<int>, starts array<int>, ends array<int>")
+    return texts.mapInArrow(encode, ", ".join([f"doc_id {id_type}", *(f"{name} {OUTPUTS[name]}" for name in outputs)]))
 
 
 def decode_ids(model_path: str):
@@ -208,10 +222,9 @@ def decode_ids(model_path: str):
         model = file.read()
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = shared_encoder(model).processor
+        encoder = shared_encoder(model)
         for ids in batches:
             # One row's ids at a time become Python numbers, which take nine times the space.
-            rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in ids)
-            yield pa.array([None if row is None else processor.decode(row) if row else "" for row in rows], pa.string())
+            yield pa.array([encoder.decode(row.values.to_numpy()) if row.is_valid else None for row in ids], pa.string())
 
     return F.arrow_udf(decode, "string")

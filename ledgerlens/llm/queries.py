@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from ledgerlens.llm.html_extraction import page_text
 from ledgerlens.llm.language_id import fit_language_model, language_of
 from ledgerlens.llm.ngram_join import near_duplicate_groups
 from ledgerlens.llm.phrases import mine_phrases
-from ledgerlens.llm.piece_encoding import decode_ids, encode_texts
+from ledgerlens.llm.piece_encoding import encode_texts
 from ledgerlens.llm.quality_classifier import TRAINING_DOCUMENTS, fit_quality_model, quality_of
 from ledgerlens.llm.quality_rules import judge_documents
 from ledgerlens.llm.source_mixing import write_mixture
@@ -116,20 +114,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of each row's ids as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4").tobytes()).hexdigest() for row in ids], pa.string())
-
-
 def document_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids and the text they decode to, as a count and two digests."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_texts(read_table(spark, folder, "documents"), model).select("doc_id", "ids")
+    encoded = encode_texts(read_table(spark, folder, "documents"), model, outputs=("packed_ids", "decoded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(decode_ids(model)("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -189,7 +189,11 @@ def test_document_piece_ids(spark, tmp_path):
         ids = model.encode(text or "", add_bos=True, add_eos=True)
         digests = np.array(ids, dtype="<u4").tobytes(), model.decode(ids).encode()
         expected.add((i, len(ids), *(hashlib.sha256(part).hexdigest() for part in digests)))
-    assert set(map(tuple, document_piece_ids(spark, str(tmp_path)).collect())) == expected
+    found = document_piece_ids(spark, str(tmp_path))
+    assert set(map(tuple, found.collect())) == expected
+    # Each Python step of a plan has workers of its own, with a model and batches in memory.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "ArrowEvalPython" not in plan
 
 
 def expected_phrases(rows: list[tuple], least: int, most: int) -> list[tuple]:
