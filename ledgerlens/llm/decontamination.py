@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text_arrays import NOT_ALPHANUMERIC, TextRun, text_runs, window_hashes
+from ledgerlens.llm.worker_memory import releasing
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
@@ -281,6 +282,7 @@ def _read(block: Broadcast) -> BenchmarkIndex:
 
 
 def _matcher(blocks: list[Broadcast]):
+    @releasing
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield match_texts(texts, (block.value for block in blocks) if len(blocks) == 1 else map(_read, blocks))

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.worker_memory import releasing
+
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
@@ -41,6 +43,7 @@ def word_grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
+@releasing
 def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (size 0) and n-grams by language within each batch."""
     for batch in batches:
@@ -138,6 +141,7 @@ def language_of(model: LanguageModel):
     that tie go to the first by name.
     """
 
+    @releasing
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = WordScorer(model) if model.languages else None
         for texts in batches:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.text_arrays import WHITE_SPACE, TextRun, mix, text_runs, window_hashes
+from ledgerlens.llm.worker_memory import releasing
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -75,6 +76,7 @@ def set_keys(text: np.ndarray, shingle: np.ndarray, texts: int) -> tuple[np.ndar
 def _node_rows(size: int) -> Callable:
     names = ["doc", "text_key", "node", "n_shingles", "shingle", "times"]
 
+    @releasing
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, shingles = set(), []
@@ -122,6 +124,7 @@ def class_signatures(rare: np.ndarray, frequent: np.ndarray, percent: int) -> np
 def _signature_rows(size: int, percent: int, frequent: np.ndarray) -> Callable:
     """Signatures of every set with its key, made odd for a set with few rare shingles."""
 
+    @releasing
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: set[int] = set()
@@ -151,6 +154,7 @@ def _signature_rows(size: int, percent: int, frequent: np.ndarray) -> Callable:
     return rows
 
 
+@releasing
 def _shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of (key, node) rows in order, the distinct ones whose key another node has too. The first and
     last row of a partition pass unseen: a few too many do no harm."""
@@ -182,6 +186,7 @@ def shared_rows(rows: DataFrame) -> DataFrame:
 
 
 def _shingle_rows(size: int) -> Callable:
+    @releasing
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch.column(0).to_numpy()
@@ -202,6 +207,7 @@ def set_bitmaps(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray
 
 
 def _bitmaps(size: int):
+    @releasing
     def bitmaps(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = [set_bitmaps(*shingle_sets(run, size), len(run)) for _, run in text_runs(texts, WHITE_SPACE)]
@@ -219,6 +225,7 @@ def _similar(size: int, percent: int):
             out += np.split(shingle, np.searchsorted(text, np.arange(1, len(run))))
         return out
 
+    @releasing
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
             out = []

@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.worker_memory import releasing
+
 BLOCK_IDS = 1 << 20
 SLICE_BYTES = 2 << 20
 CACHED_PIECES = 3 << 17
@@ -161,6 +163,7 @@ def _block_writer(tokenizer_json: str, end_id: int, bits: int) -> Callable:
             names=["shard", "block", "first_id", "n_ids", "doc_ids", "doc_ends", "bits", "packed"],
         )
 
+    @releasing
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer_json)
         at = [TaskContext.get().partitionId(), 0, 0]
@@ -216,6 +219,7 @@ def write_token_files(
 
 
 def _per_document(value_of: Callable[[np.ndarray], object], value_type: pa.DataType) -> Callable:
+    @releasing
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
