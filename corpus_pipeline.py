@@ -16,7 +16,7 @@ from ledgerlens.llm.ngram_join import near_duplicate_groups
 from ledgerlens.llm.queries import read_table, tokenizer_file
 from ledgerlens.llm.source_mixing import mix_sources
 from ledgerlens.llm.token_files import read_token_checksums, write_token_files
-from ledgerlens.session import run_folder
+from ledgerlens.session import run_folder, scratch_folder
 
 LEAST_LANGUAGE_SCORE = 0.5
 
@@ -34,15 +34,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Keep one document of each group of near duplicates, whatever the ids of its members.
 
     Ids may be missing or shared, so every row gets a key of its own. The keys are stored: computed
-    twice, they could fall on other rows.
+    twice, they could fall on other rows. That copy of the documents stays for as long as the result is
+    read, so it is packed tightly; what the comparison stores goes as soon as the kept keys are known.
     """
     work = run_folder(spark, "pipeline-duplicates")
     columns = [F.col(f"`{name}`") for name in docs.columns]
-    docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*columns).alias("doc")).write.parquet(f"{work}/keyed")
+    rows = docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*columns).alias("doc"))
+    rows.write.option("compression", "zstd").parquet(f"{work}/keyed")
     keyed = spark.read.parquet(f"{work}/keyed")
     texts = keyed.select("key", F.col("doc.text").alias("text"))
-    groups = near_duplicate_groups(texts, f"{work}/groups", id_column="key")
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    with scratch_folder(spark, "pipeline-groups") as scratch:
+        groups = near_duplicate_groups(texts, scratch, id_column="key")
+        groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).write.parquet(f"{work}/first")
+    first = spark.read.parquet(f"{work}/first")
     return keyed.join(first, "key", "left_semi").select("doc.*")
 
 

@@ -4,9 +4,11 @@ texts, repeated rows, an empty table and columns whose names clash with the oper
 import collections
 import itertools
 import os
+import pathlib
 import re
 import time
 import zlib
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from ledgerlens.llm.quality_rules import CONSISTENCY, LEAST_SPREAD, NAMES, judge
 from ledgerlens.llm.source_mixing import mix_sources, mixing_plan, split_quotas, target_sizes, write_mixture
 from ledgerlens.llm.substring_dedup import remove_repeated_windows
 from ledgerlens.llm.token_counts import count_tokens
+from ledgerlens.session import require_checkpoint_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, node string, row int, doc string"
@@ -211,6 +214,17 @@ def test_one_of_each_group_is_kept_whatever_the_ids(spark):
     assert sorted(found) == sorted([*texts.values(), "none", "none"])
 
 
+def test_keeping_one_of_each_group_leaves_less_than_the_documents_on_disk(spark, tmp_path):
+    rows = [(2 * i + copy, prose(i, 200) + " end" * copy) for i in range(2000) for copy in (0, 1)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.option("compression", "snappy").parquet(f"{tmp_path}/docs")
+    runs = pathlib.Path(urlparse(require_checkpoint_dir(spark)).path, "ledgerlens-runs")
+    before = set(runs.rglob("*.parquet"))
+    kept = keep_one_of_each_group(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert kept.count() == 2000
+    left = sum(file.stat().st_size for file in set(runs.rglob("*.parquet")) - before)
+    assert 0 < left < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+
+
 def test_near_duplicates_around_the_threshold(spark, tmp_path):
     random, base = np.random.default_rng(5), prose(4, 100).split()
     texts = [" ".join(np.delete(base, random.integers(0, 100, n % 7))) for n in range(150)]
