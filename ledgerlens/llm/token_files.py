@@ -14,6 +14,7 @@ Parquet gives atomic commits from many executors on any store, and statistics on
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -33,11 +34,29 @@ CACHED_PIECES = 3 << 17
 BLOCK_SCHEMA = (
     "shard int, block int, first_id long, n_ids long, doc_ids array<long>, doc_ends array<long>, bits int, packed binary"
 )
-# No token of a byte-level tokenizer spans the end of a word and the space after it. Texts may be encoded
-# between these places, and equal pieces only once. Bytes that end a non-ASCII space don't count as a word's.
+# Bytes that end no white space. Some non-ASCII letters share the last byte of a non-ASCII space and don't count.
 WORD_END = np.ones(256, dtype=bool)
 WORD_END[:0x21] = False
 WORD_END[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = False
+WORD_START = np.isin(np.arange(256), list(b" \n"))
+
+
+def _token_borders() -> np.ndarray:
+    """For each pair of adjacent bytes, as one number, whether no token of a byte-level tokenizer spans them.
+
+    Texts may be encoded between these places, and equal pieces only once. Tokens hold letters, digits or
+    other characters, after at most a space; an apostrophe may go with the letters that follow it.
+    """
+    place = np.arange(256)
+    letters = np.isin(place, list(string.ascii_letters.encode()))
+    digits = np.isin(place, list(string.digits.encode()))
+    marks = np.isin(place, list(string.punctuation.encode()))
+    borders = np.outer(WORD_END, WORD_START) | np.outer(letters, digits | marks) | np.outer(digits, letters | marks)
+    borders |= np.outer(marks, digits) | np.outer(marks & (place != ord("'")), letters)
+    return borders.ravel()
+
+
+TOKEN_BORDERS = _token_borders()
 
 
 def bits_for(vocabulary: int) -> int:
@@ -83,19 +102,21 @@ class PieceEncoder:
         self.sizes = sizes
         self.known: dict[str, bytes] = {}
 
-    def learn(self, pieces: list[str], whole: set[str]) -> None:
-        """Encode pieces not known yet; those in ``whole`` may hold special tokens."""
-        new = [piece for piece in pieces if piece not in self.known]
-        # Pieces from a space to a word's end can stand in one text; the ids' bytes tell them apart.
-        joined = [piece for piece in new if piece[:1] == " " and piece[1:] and not piece[-1].isspace() and piece not in whole]
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, dtype="<u4")
-        ends = np.cumsum(pc.binary_length(pa.array(joined, pa.large_string())).to_numpy(), dtype=np.int64)
-        ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1)
-        packed, begin = ids.tobytes(), 0
-        for piece, end in zip(joined, ends.tolist()):
-            self.known[piece] = packed[begin:end]
-            begin = end
-        single = list(set(new).difference(joined))
+    def learn(self, pieces: pa.LargeStringArray, whole: set[str]) -> None:
+        """Encode distinct pieces not known yet; those in ``whole`` may hold special tokens."""
+        _, offsets, data = pieces.buffers()
+        offsets, data = np.frombuffer(offsets, dtype=np.int64)[: len(pieces) + 1], np.frombuffer(data, dtype=np.uint8)
+        # Pieces from a space or line end to a word's end can stand in one text; the ids' bytes tell them apart.
+        join = WORD_START[data[offsets[:-1]]] & WORD_END[data[offsets[1:] - 1]]
+        if whole:
+            join &= ~pc.is_in(pieces, value_set=pa.array(whole, pa.large_string())).to_numpy(zero_copy_only=False)
+        joined, single = pieces.filter(pa.array(join)), pieces.filter(pa.array(~join)).to_pylist()
+        names = joined.to_numpy(zero_copy_only=False).tolist()
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(names)], add_special_tokens=False)[0].ids, dtype="<u4")
+        ends = np.cumsum(pc.binary_length(joined).to_numpy(), dtype=np.int64)
+        ends = np.append(0, 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1))
+        packed = pa.Array.from_buffers(pa.large_binary(), len(joined), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+        self.known.update(zip(names, packed.to_numpy(zero_copy_only=False)))
         for piece, encoding in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False)):
             self.known[piece] = np.array(encoding.ids, dtype="<u4").tobytes()
 
@@ -106,7 +127,7 @@ class PieceEncoder:
         offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
-        breaks = np.flatnonzero((data[1:] == ord(" ")) & WORD_END[data[:-1]]) + 1
+        breaks = np.flatnonzero(TOKEN_BORDERS[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
         whole = set()
         for token in self.special:
             for row in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)):
@@ -116,17 +137,17 @@ class PieceEncoder:
         edges = edges[np.append(True, edges[1:] > edges[:-1])]
         buffers = [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(data))]
         pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
-        distinct, which = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), pieces.indices.to_numpy()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
             # Frequent pieces are in nearly every slice, so this one's are worth keeping.
             self.known = {piece: self.known[piece] for piece in distinct if piece in self.known}
-        self.learn(distinct, whole)
-        packed = [self.known[piece] for piece in distinct]
-        sizes = np.array([len(ids) // 4 for ids in packed], dtype=np.int64)
-        starts = (np.cumsum(sizes) - sizes)[which]
-        sizes = sizes[which]
-        ends = np.append(0, np.cumsum(sizes))
-        ids = np.frombuffer(b"".join(packed), dtype="<u4")[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        new = [place for place, piece in enumerate(distinct) if piece not in self.known]
+        if new:
+            self.learn(pieces.dictionary.take(pa.array(new)), whole)
+        packed = pa.array([self.known[piece] for piece in distinct], pa.large_binary()).take(pieces.indices)
+        _, ends, ids = packed.buffers()
+        ends = np.frombuffer(ends, dtype=np.int64)[: len(packed) + 1] // 4 if len(packed) else np.zeros(1, dtype=np.int64)
+        ids = np.frombuffer(ids or b"", dtype="<u4")[: ends[-1]]
         return ids, ends[np.searchsorted(edges, offsets[1:])]
 
 

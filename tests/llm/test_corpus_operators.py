@@ -102,6 +102,26 @@ def test_small_slices_and_a_full_cache_change_no_ids(monkeypatch):
     assert found == expected
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.PieceEncoder(file.read())
+    encoder.encode(pa.array([f"A word{mark} a word{mark}\n" for mark in [".", ",", ";", "!", "?", ")", "7", "'"]]))
+    assert [piece for piece in encoder.known if "word" in piece] == [" word"]
+
+
+def test_pieces_of_mixed_characters_keep_their_ids():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_files.PieceEncoder(file.read())
+    # Made-up strings of characters that tokens may or may not span.
+    parts = [*" \n\t\r\x0b\x1c\x7f'.,(-_7²aZéàß»×…中１\x85\xa0\u2003\u3000\u0301", "'s", "'re", "'LL", "  ", " \n", "🙂", "word", "<|endoftext|>"]
+    choices = np.random.default_rng(1).integers(0, 3 * len(parts), (4000, 12)) % (len(parts) - 1)
+    texts = ["".join(parts[place] for place in row) for row in choices]
+    texts += [f"{text}{parts[-1]}{text[::-1]}" for text in texts[:100]]
+    ids, ends = encoder.encode(pa.array(texts))
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [part.tolist() for part in np.split(ids, ends[:-1])] == [encoding.ids for encoding in expected]
+
+
 def test_token_files_round_trip(docs, empty, tmp_path):
     from tokenizers import Tokenizer
 
